@@ -22,8 +22,8 @@ from txnwatch.operators import metrics as M
 from txnwatch.operators import scoring as S
 from txnwatch.operators import windows as W
 from txnwatch.operators.decode import quarantined, valid_transactions
-from txnwatch.operators.dedup import DEDUP_COLUMNS
-from txnwatch.plans.common import deduplicated, frozen_model, frozen_models, inspected_messages
+from txnwatch.operators.dedup import DEDUP_COLUMNS, first_delivery
+from txnwatch.plans.common import deduplicated, frozen_model, frozen_models, inspected_messages, valid_messages
 from txnwatch.settings import DEFAULTS, Settings
 
 HOUR_US = 3_600_000_000
@@ -253,5 +253,125 @@ def approx_distinct_senders_hourly(spark: SparkSession, folder: str, relative_sd
     )
 
 
-def _sum_flags(cols):
-    return reduce(lambda a, b: a + b, cols)
+# ---------------------------------------------------------------- source monitoring
+
+
+def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offsets, gaps, message and rejected counts, append times, event delay."""
+    msgs = inspected_messages(spark, folder)
+    valid = F.col("reject_reason").isNull()
+    delay = (F.unix_micros("timestamp") - F.unix_micros("transaction_timestamp")) / F.lit(1_000_000.0)
+    return (
+        msgs.groupBy("topic", "partition")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.count_if(~valid).alias("rejected"),
+            F.min("timestamp").alias("first_append"),
+            F.max("timestamp").alias("last_append"),
+            F.max(F.when(valid, delay)).alias("max_event_delay_seconds"),
+        )
+        .select(
+            "topic",
+            "partition",
+            "messages",
+            "min_offset",
+            "max_offset",
+            (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("offset_gaps"),
+            "rejected",
+            "first_append",
+            "last_append",
+            "max_event_delay_seconds",
+        )
+    )
+
+
+def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int = 60) -> DataFrame:
+    """Valid messages behind the event-time watermark of everything delivered before them.
+
+    Delivery order is (broker time, partition, offset).  The running maximum
+    of event time is computed in two levels so no task sees the whole topic:
+    per broker-time range (``range_seconds``) a running max over that range's
+    messages, plus the max of all earlier ranges from a per-range summary.
+    """
+    range_us = range_seconds * 1_000_000
+    broker = F.unix_micros("timestamp")
+    rows = valid.withColumn("_range", broker - F.pmod(broker, F.lit(range_us).cast("long")))
+    ranges = rows.groupBy("_range").agg(F.max("transaction_timestamp").alias("_range_max"))
+    # One row per broker-time range: bounded by the time span, not by the messages.
+    before = ranges.select(
+        "_range",
+        F.max("_range_max")
+        .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prior_max"),
+    )
+    in_range = Window.partitionBy("_range").orderBy("timestamp", "partition", "offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    seen = rows.withColumn("_seen", F.max("transaction_timestamp").over(in_range)).join(before, "_range")
+    high = F.greatest(F.col("_seen"), F.col("_prior_max"))
+    watermark = F.timestamp_micros(F.unix_micros(high) - F.lit(watermark_seconds * 1_000_000))
+    late = seen.withColumn("watermark", watermark).filter(F.col("transaction_timestamp") < F.col("watermark"))
+    return late.withColumn(
+        "lateness_seconds",
+        (F.unix_micros("watermark") - F.unix_micros("transaction_timestamp")) / F.lit(1_000_000.0),
+    )
+
+
+def late_message_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Topic transactions a stateful scorer with a 10-second watermark would drop as late."""
+    late = late_messages(valid_messages(spark, folder), settings.watermark_seconds)
+    return late.select("partition", "offset", "transaction_id", "transaction_timestamp", "watermark", "lateness_seconds")
+
+
+def topic_throughput_by_minute(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Messages per broker minute with valid, rejected, late and redelivered counts.
+
+    Redelivered = valid messages that are not their id's first delivery, so
+    per minute it is valid messages minus first deliveries; no message is
+    joined back to its first delivery.
+    """
+    minute = F.date_trunc("minute", "timestamp").alias("append_minute")
+    msgs = inspected_messages(spark, folder)
+    counts = msgs.groupBy(minute).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reject_reason").isNull()).alias("valid")
+    )
+    valid = valid_transactions(msgs, keep_broker_time=True)
+    firsts = first_delivery(valid, keep_broker_time=True).groupBy(minute).agg(F.count(F.lit(1)).alias("_first"))
+    late = late_messages(valid, settings.watermark_seconds).groupBy(minute).agg(F.count(F.lit(1)).alias("_late"))
+    return (
+        counts.join(firsts, "append_minute", "left")
+        .join(late, "append_minute", "left")
+        .select(
+            "append_minute",
+            "messages",
+            "valid",
+            (F.col("messages") - F.col("valid")).alias("rejected"),
+            F.coalesce("_late", F.lit(0)).cast("long").alias("late"),
+            (F.col("valid") - F.coalesce("_first", F.lit(0))).cast("long").alias("redelivered"),
+        )
+    )
+
+
+def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids delivered in two or more valid messages."""
+    valid = valid_messages(spark, folder)
+    record = F.struct(
+        "transaction_timestamp",
+        "transaction_amount",
+        "sender_account",
+        "receiver_account",
+        "transaction_type",
+        "transaction_status",
+    )
+    return (
+        valid.groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct(record).alias("distinct_records"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .filter(F.col("deliveries") >= 2)
+    )
