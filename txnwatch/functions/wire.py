@@ -219,7 +219,8 @@ def double_to_bits(x: Column) -> Column:
     comparisons with powers of two; scaling by powers of two is exact.
     """
     a = F.abs(x)
-    negative = F.atan2(x, F.lit(-1.0)) < F.lit(0.0)
+    # Zero keeps its sign only in its text form ("-0.0"); other values compare.
+    negative = F.when(x == F.lit(0.0), x.cast("string").startswith("-")).otherwise(x < F.lit(0.0))
     finite = (a > F.lit(0.0)) & (a < F.lit(float("inf")))
     e0 = F.when(finite, F.floor(F.log2(a))).cast("int")
     e1 = (
