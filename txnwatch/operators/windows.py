@@ -110,8 +110,17 @@ def bucket_windows(totals: DataFrame, size_seconds: int, slide_seconds: int) ->
     """
     k = windows_per_row(size_seconds, slide_seconds)
     slide_us = slide_seconds * 1_000_000
-    by_sender = Window.partitionBy(SENDER).orderBy("_bucket")
     cols = [F.col(c) for c in totals.columns]
+    if k == 1:
+        # Non-overlapping windows: each bucket is its own window, no frame needed.
+        cols += [
+            F.col("_bucket").alias("_start_0"),
+            F.col("_n").alias("_count_0"),
+            F.col("_a").alias("_amount_0"),
+            F.col("_f").alias("_failed_0"),
+        ]
+        return totals.select(*cols)
+    by_sender = Window.partitionBy(SENDER).orderBy("_bucket")
     for i in range(k):
         frame = by_sender.rangeBetween(-i * slide_us, (k - 1 - i) * slide_us)
         cols += [

@@ -94,11 +94,21 @@ def cluster_points(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def silhouette_frozen(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Silhouette of the scaled training rows under the frozen model's assignments."""
+    """Silhouette of the scaled training rows under the frozen model's assignments.
+
+    The feature rows are computed once and kept for the three passes (scales,
+    per-cluster moments, per-point scores); the one-row result is returned.
+    """
     assigned, _ = _assigned(spark, folder, settings)
-    sds = T.fit_scales(assigned)
-    points = assigned.select("cluster", *T.scaled_columns(sds))
-    return T.silhouette(points, ["_s0", "_s1", "_s2"])
+    rows = assigned.select("cluster", *T.FEATURE_COLUMNS).persist()
+    try:
+        sds = T.fit_scales(rows)
+        points = rows.select("cluster", *T.scaled_columns(sds))
+        result = T.silhouette(points, ["_s0", "_s1", "_s2"]).collect()
+    finally:
+        rows.unpersist()
+    schema = StructType([StructField("silhouette", DoubleType()), StructField("points", LongType())])
+    return spark.createDataFrame([tuple(r) for r in result], schema)
 
 
 def refine_centres_lloyd(
@@ -208,7 +218,7 @@ def validate_history_rows(spark: SparkSession, folder: str) -> DataFrame:
         & ~c["transaction_status"].isin(*CANONICAL_STATUSES),
         "noncanonical_type": c["transaction_type"].isNotNull() & ~c["transaction_type"].isin(*CANONICAL_TYPES),
         "self_transfer": F.coalesce(c["sender_account"] == c["receiver_account"], F.lit(False)),
-        "untrimmed_text": _any([F.coalesce(c[f] != F.trim(c[f]), F.lit(False)) for f in STRING_FIELDS]),
+        "untrimmed_text": _any([F.coalesce(c[f].rlike(r"^\s|\s$"), F.lit(False)) for f in STRING_FIELDS]),
     }
     sums = [F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long").alias(name) for name, cond in issues.items()]
     sums.append((F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_row"))

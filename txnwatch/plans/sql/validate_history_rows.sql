@@ -18,9 +18,9 @@ c AS (
         SUM(n) FILTER (WHERE transaction_type IS NOT NULL
                         AND transaction_type NOT IN ('transfer', 'payment', 'deposit', 'purchase', 'donation')) AS noncanonical_type,
         SUM(n) FILTER (WHERE sender_account = receiver_account) AS self_transfer,
-        SUM(n) FILTER (WHERE transaction_id <> trim(transaction_id) OR transaction_timestamp <> trim(transaction_timestamp)
-                          OR sender_account <> trim(sender_account) OR receiver_account <> trim(receiver_account)
-                          OR transaction_type <> trim(transaction_type) OR transaction_status <> trim(transaction_status))
+        SUM(n) FILTER (WHERE regexp_matches(transaction_id, '^\s|\s$') OR regexp_matches(transaction_timestamp, '^\s|\s$')
+                          OR regexp_matches(sender_account, '^\s|\s$') OR regexp_matches(receiver_account, '^\s|\s$')
+                          OR regexp_matches(transaction_type, '^\s|\s$') OR regexp_matches(transaction_status, '^\s|\s$'))
             AS untrimmed_text
     FROM g
 )

@@ -223,7 +223,7 @@ def fraud_by_transaction_type(spark: SparkSession, folder: str, settings: Settin
     return verdicts.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(fraud).alias("flagged"),
-        (F.count_if(fraud) / F.count(F.lit(1)) * F.lit(100.0)).alias("flagged_pct"),
+        (F.lit(100.0) * F.count_if(fraud) / F.count(F.lit(1))).alias("flagged_pct"),
         sum_cents(F.col("transaction_amount")).alias("total_amount"),
         sum_cents(F.when(fraud, F.col("transaction_amount"))).alias("flagged_amount"),
     )

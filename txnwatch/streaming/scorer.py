@@ -142,8 +142,15 @@ class StreamScorer:
         return int(now)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # The micro-batch (decode and de-duplication included) is computed once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         clock_us = self._clock(batch_id, version)
         clock_s = clock_us // 1_000_000
@@ -151,28 +158,25 @@ class StreamScorer:
         reach = self.k - 1
 
         tx = W.with_bucket(batch.filter(F.col(W.TS).isNotNull()), self.slide)
-        tx = tx.withColumn("_hour", _hour_of(F.col("_bucket"))).persist()
-        try:
-            self.tables.transactions.upsert(tx.select(*TX_SCHEMA.fieldNames()), version, skip_empty=False)
-            delta = W.bucket_totals(tx)
-            # Event hours whose buckets can change or are needed to re-score.
-            offsets = [d * slide_us for d in range(-2 * reach, 2 * reach + 1)]
-            hours = sorted(
-                r[0]
-                for r in tx.select(
-                    F.explode(F.array(*[_hour_of(F.col("_bucket") + F.lit(o)) for o in offsets])).alias("h")
-                )
-                .distinct()
-                .collect()
+        tx = tx.withColumn("_hour", _hour_of(F.col("_bucket")))
+        self.tables.transactions.upsert(tx.select(*TX_SCHEMA.fieldNames()), version, skip_empty=False)
+        delta = W.bucket_totals(tx)
+        # Event hours whose buckets can change or are needed to re-score.
+        offsets = [d * slide_us for d in range(-2 * reach, 2 * reach + 1)]
+        hours = sorted(
+            r[0]
+            for r in tx.select(
+                F.explode(F.array(*[_hour_of(F.col("_bucket") + F.lit(o)) for o in offsets])).alias("h")
             )
-            before = self.tables.buckets.read(upto_batch=version - 1, where=F.col("_hour").isin(hours))
-            scored = self._rescore(before, delta, clock_s, reach).persist()
-            try:
-                self._write(scored, version, clock_us, hours)
-            finally:
-                scored.unpersist()
+            .distinct()
+            .collect()
+        )
+        before = self.tables.buckets.read(upto_batch=version - 1, where=F.col("_hour").isin(hours))
+        scored = self._rescore(before, delta, clock_s, reach).persist()
+        try:
+            self._write(scored, version, clock_us, hours)
         finally:
-            tx.unpersist()
+            scored.unpersist()
 
     def _rescore(self, before: DataFrame, delta: DataFrame, clock_s: int, reach: int) -> DataFrame:
         old = before.select(
