@@ -24,6 +24,7 @@ from txnwatch.operators import windows as W
 from txnwatch.operators.decode import quarantined, valid_transactions
 from txnwatch.operators.dedup import DEDUP_COLUMNS, first_delivery
 from txnwatch.plans.common import deduplicated, frozen_model, frozen_models, inspected_messages, valid_messages
+from txnwatch.session import stage
 from txnwatch.settings import DEFAULTS, Settings
 
 HOUR_US = 3_600_000_000
@@ -64,10 +65,11 @@ def _scored(spark: SparkSession, folder: str, settings: Settings, models: dict |
 
 
 def _verdicts(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    """Per-transaction verdicts.  The deduplicated transactions feed both the
+    bucket scoring and the join back, so they are decoded once and staged."""
     model = frozen_model(spark, folder, settings)
-    return S.transaction_verdicts(
-        deduplicated(spark, folder), model, settings.scoring_window, settings.scoring_slide
-    )
+    tx = stage(spark, deduplicated(spark, folder), "deduplicated-topic")
+    return S.transaction_verdicts(tx, model, settings.scoring_window, settings.scoring_slide)
 
 
 def flag_suspicious_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     base = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd")
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where a plan would otherwise compute an expensive input twice (for
+    example both sides of a join): the input is materialised once, later
+    reads are columnar and pruned, and the lineage is cut so a lost executor
+    never recomputes it.
+    """
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
