@@ -289,7 +289,7 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int = 60) -> DataFrame:
+def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int = 1) -> DataFrame:
     """Valid messages behind the event-time watermark of everything delivered before them.
 
     Delivery order is (broker time, partition, offset).  The running maximum

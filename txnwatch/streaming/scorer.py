@@ -21,6 +21,7 @@ changes nothing.  Reads of state touch only the event hours near the batch.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -108,13 +109,14 @@ class ScorerTables:
 
     def __post_init__(self):
         s, r = self.spark, self.root.rstrip("/")
-        self.transactions = KeyedTable(s, f"{r}/transactions", "transaction_id", TX_SCHEMA, ("_hour",)).create_if_absent()
+        # State tables start empty (a table never written reads as empty) and are never compacted.
+        self.transactions = KeyedTable(s, f"{r}/transactions", "transaction_id", TX_SCHEMA, ("_hour",), snapshots=False)
         self.buckets = KeyedTable(
-            s, f"{r}/buckets", ["sender_account", "_bucket"], BUCKET_SCHEMA, ("_hour",)
-        ).create_if_absent()
-        self.alerts = KeyedTable(s, f"{r}/alerts", "transaction_id", ALERT_SCHEMA).create_if_absent()
-        self.metrics = KeyedTable(s, f"{r}/metrics", ["stream_id", "batch_id"], METRICS_SCHEMA).create_if_absent()
-        self.clocks = KeyedTable(s, f"{r}/clocks", "batch_id", CLOCK_SCHEMA).create_if_absent()
+            s, f"{r}/buckets", ["sender_account", "_bucket"], BUCKET_SCHEMA, ("_hour",), snapshots=False
+        )
+        self.alerts = KeyedTable(s, f"{r}/alerts", "transaction_id", ALERT_SCHEMA, snapshots=False)
+        self.metrics = KeyedTable(s, f"{r}/metrics", ["stream_id", "batch_id"], METRICS_SCHEMA, snapshots=False)
+        self.clocks = KeyedTable(s, f"{r}/clocks", "batch_id", CLOCK_SCHEMA, snapshots=False)
 
 
 class StreamScorer:
@@ -134,12 +136,12 @@ class StreamScorer:
 
     def _clock(self, batch_id: int, version: int) -> int:
         """The batch's processing time in epoch microseconds, fixed at its first attempt."""
-        known = self.tables.clocks.read().filter(F.col("batch_id") == batch_id).first()
+        known = self.tables.clocks.log().filter(F.col("batch_id") == batch_id).first()
         if known is not None:
             return int(known["clock_us"])
-        now = self.spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
-        self.tables.clocks.upsert(self.spark.createDataFrame([(batch_id, int(now))], CLOCK_SCHEMA), version)
-        return int(now)
+        now = time.time_ns() // 1_000
+        self.tables.clocks.upsert(self.spark.createDataFrame([(batch_id, now)], CLOCK_SCHEMA), version, skip_empty=False)
+        return now
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch (decode and de-duplication included) is computed once.
