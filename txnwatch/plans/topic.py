@@ -300,7 +300,15 @@ def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int =
     range_us = range_seconds * 1_000_000
     broker = F.unix_micros("timestamp")
     rows = valid.withColumn("_range", broker - F.pmod(broker, F.lit(range_us).cast("long")))
-    ranges = rows.groupBy("_range").agg(F.max("transaction_timestamp").alias("_range_max"))
+    in_range = Window.partitionBy("_range")
+    ordered = in_range.orderBy("timestamp", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    # Both windows share one shuffle by range.
+    rows = rows.select(
+        "*",
+        F.max("transaction_timestamp").over(ordered).alias("_seen"),
+        F.max("transaction_timestamp").over(in_range).alias("_range_max"),
+    )
+    ranges = rows.groupBy("_range").agg(F.max("_range_max").alias("_range_max"))
     # One row per broker-time range: bounded by the time span, not by the messages.
     before = ranges.select(
         "_range",
@@ -308,10 +316,7 @@ def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int =
         .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prior_max"),
     )
-    in_range = Window.partitionBy("_range").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    seen = rows.withColumn("_seen", F.max("transaction_timestamp").over(in_range)).join(before, "_range")
+    seen = rows.join(before, "_range")
     high = F.greatest(F.col("_seen"), F.col("_prior_max"))
     watermark = F.timestamp_micros(F.unix_micros(high) - F.lit(watermark_seconds * 1_000_000))
     late = seen.withColumn("watermark", watermark).filter(F.col("transaction_timestamp") < F.col("watermark"))
@@ -323,7 +328,8 @@ def late_messages(valid: DataFrame, watermark_seconds: int, range_seconds: int =
 
 def late_message_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Topic transactions a stateful scorer with a 10-second watermark would drop as late."""
-    late = late_messages(valid_messages(spark, folder), settings.watermark_seconds)
+    valid = stage(spark, valid_messages(spark, folder), "valid-topic")
+    late = late_messages(valid, settings.watermark_seconds)
     return late.select("partition", "offset", "transaction_id", "transaction_timestamp", "watermark", "lateness_seconds")
 
 
@@ -335,7 +341,8 @@ def topic_throughput_by_minute(spark: SparkSession, folder: str, settings: Setti
     joined back to its first delivery.
     """
     minute = F.date_trunc("minute", "timestamp").alias("append_minute")
-    msgs = inspected_messages(spark, folder)
+    # Three aggregates read the decoded topic; decode it once.
+    msgs = stage(spark, inspected_messages(spark, folder), "inspected-topic")
     counts = msgs.groupBy(minute).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reject_reason").isNull()).alias("valid")
     )
