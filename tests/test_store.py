@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tests import reference as R
@@ -45,6 +44,15 @@ def test_empty_metrics_table_summary(spark):
     assert all(row[c] == 0 for c in row.asDict() if c != "updated_at")
 
 
+def test_summary_as_json(spark, sf001):
+    import json
+
+    doc = json.loads(M.summary_json(store.dashboard_summary(spark, sf001)).collect()[0]["summary"])
+    want = store.dashboard_summary(spark, sf001).collect()[0]
+    assert doc["total_transactions_count"] == want["total_transactions_count"]
+    assert abs(doc["fraud_transactions_pct"] - want["fraud_transactions_pct"]) < 1e-12
+
+
 def test_metrics_sums_are_64_bit(spark):
     schema = "updated_at timestamp, " + ", ".join(f"{c} int" for c in M.METRIC_COUNTERS)
     big = 2_000_000_000

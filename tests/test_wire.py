@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from tests.reference import decode_value
 from txnwatch.functions import wire
 from txnwatch.operators.decode import inspect_messages, quarantined
-from txnwatch.plans.history import encode_messages
+from txnwatch.operators.publish import encode_messages, publish
 
 RECORD = "transaction_id string, transaction_timestamp string, transaction_amount double, sender_account string, receiver_account string, transaction_type string, transaction_status string"
 
@@ -165,3 +165,34 @@ def test_bad_frames_get_one_reason_each(spark):
     bad_time = [r for r in q.values() if r["reason"] == "bad_timestamp"]
     assert bad_time and bad_time[0]["transaction_id"] == "t1"
     assert all(r["transaction_id"] is None for r in q.values() if r["reason"] != "bad_timestamp")
+
+
+def test_publish_to_folder_counts_skipped_rows(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", "2026-03-05 00:00:00", 1.0, "s", "r", "t", "c"), ("b", None, 2.0, "s", "r", "t", "c")], RECORD
+    )
+    report = publish(rows, 1, folder=str(tmp_path / "out"))
+    assert (report.written, report.skipped) == (1, 1)
+    sent = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert [bytes(r["key"]) for r in sent] == [b"a"]
+
+
+def test_fail_on_reject_stops_the_run(spark):
+    import pytest
+
+    good = inspect_messages(_messages(spark, [GOLDEN_T1]), fail_on_reject=True).collect()
+    assert good[0]["reject_reason"] is None
+    with pytest.raises(Exception, match="rejected message"):
+        inspect_messages(_messages(spark, [GOLDEN_T1, b"\x00"]), fail_on_reject=True).collect()
+
+
+def test_quarantine_table_keeps_raw_bytes(spark, tmp_path):
+    from txnwatch.operators.decode import write_quarantine
+
+    # Made-up broken frames for this test.
+    frames = [GOLDEN_T1, b"\x07bad", None]
+    write_quarantine(_messages(spark, frames), str(tmp_path / "q"))
+    got = {r["partition"]: r for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    assert set(got) == {1, 2}
+    assert bytes(got[1]["value"]) == b"\x07bad" and got[1]["reason"] == "short_frame"
+    assert got[2]["value"] is None and got[2]["reason"] == "null_value"

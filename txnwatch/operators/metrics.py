@@ -126,6 +126,11 @@ def dashboard_summary(metrics: DataFrame) -> DataFrame:
     return kpis(metrics_totals(metrics))
 
 
+def summary_json(summary: DataFrame) -> DataFrame:
+    """The summary row as one JSON document (the shape a dashboard fetches)."""
+    return summary.select(F.to_json(F.struct(*[F.col(c) for c in summary.columns])).alias("summary"))
+
+
 def summary_by_day(metrics: DataFrame) -> DataFrame:
     """Dashboard KPIs per UTC day of ``updated_at``."""
     daily = metrics.groupBy(F.to_date("updated_at").alias("metric_day")).agg(

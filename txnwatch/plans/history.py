@@ -12,6 +12,7 @@ from txnwatch.operators import scoring as S
 from txnwatch.operators import training as T
 from txnwatch.operators import windows as W
 from txnwatch.operators.decode import BAD_TIMESTAMP
+from txnwatch.operators.publish import encode_messages
 from txnwatch.plans.common import deduplicated, frozen_model, inspected_messages
 from txnwatch.session import ensure_checkpoint_dir, new_run_dir
 from txnwatch.settings import DEFAULTS, Settings
@@ -350,27 +351,6 @@ def approx_amount_quantiles_by_type(spark: SparkSession, folder: str, accuracy:
 # ---------------------------------------------------------------- publishing
 
 
-def complete_rows(rows: DataFrame) -> DataFrame:
-    cond = _all([F.col(f).isNotNull() for f in tables.RECORD_FIELDS])
-    return rows.filter(cond)
-
-
-def _all(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def encode_messages(rows: DataFrame, schema_id: int = 1) -> DataFrame:
-    """Topic messages (key, value) for rows whose seven record fields are all set."""
-    fields = {f: F.col(f) for f in tables.RECORD_FIELDS}
-    return complete_rows(rows).select(
-        wire.encode_key(F.col("transaction_id")).alias("key"),
-        wire.encode_value(fields, schema_id).alias("value"),
-    )
-
-
 def publish_transaction_messages(spark: SparkSession, folder: str, schema_id: int = 1) -> DataFrame:
     """The extract's complete rows as framed topic messages, strings sent as stored."""
     return encode_messages(tables.history(spark, folder), schema_id)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.eventtime import clock_literal, epoch_seconds, failure_flag, format_event_time, latency_seconds
+from txnwatch.functions.eventtime import clock_literal, failure_flag, format_event_time, latency_seconds
 from txnwatch.functions.money import CENTS, to_cents
 from txnwatch.operators import metrics as M
 from txnwatch.operators import scoring as S
 from txnwatch.plans.common import deduplicated, frozen_model, valid_messages
-from txnwatch.plans.history import CANONICAL_STATUSES, CANONICAL_TYPES, complete_rows, encode_messages
+from txnwatch.operators.publish import encode_messages
+from txnwatch.plans.history import CANONICAL_STATUSES, CANONICAL_TYPES
 from txnwatch.plans.topic import fraud_alerts_batch
 from txnwatch.settings import DEFAULTS, Settings
 from txnwatch.sources import tables
@@ -119,26 +120,6 @@ def publish_archive_messages(spark: SparkSession, folder: str, schema_id: int =
     return encode_messages(rows, schema_id)
 
 
-def archive_rows_from_topic(valid: DataFrame) -> DataFrame:
-    """Archive rows for the latest delivery of each id by (broker time, partition, offset)."""
-    latest = valid.groupBy("transaction_id").agg(
-        F.max(
-            F.struct(
-                F.col("timestamp").alias("_ts"),
-                "partition",
-                "offset",
-                *[F.col(f) for f in NON_KEY_FIELDS],
-            )
-        ).alias("_last")
-    )
-    return latest.select(
-        "transaction_id",
-        F.col("_last.transaction_timestamp").alias("transaction_timestamp"),
-        to_cents(F.col("_last.transaction_amount")).cast("decimal(18,2)").alias("transaction_amount"),
-        *[F.col(f"_last.{f}").alias(f) for f in NON_KEY_FIELDS if f not in ("transaction_timestamp", "transaction_amount")],
-    )
-
-
 # ---------------------------------------------------------------- alerts
 
 

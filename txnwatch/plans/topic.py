@@ -11,7 +11,6 @@ transactions; only per-transaction outputs do, with one equi-join.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
