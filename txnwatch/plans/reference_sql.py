@@ -12,5 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Queries over the topic start with ``WITH /*decoded_topic*/`` and get the
+# shared decoding steps of ``decoded_topic.sql.part`` in place of the marker.
+DECODED_TOPIC = "/*decoded_topic*/"
+
+
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    fragment = (SQL_DIR / "decoded_topic.sql.part").read_text()
+    return {p.stem: p.read_text().replace(DECODED_TOPIC, fragment) for p in sorted(SQL_DIR.glob("*.sql"))}
