@@ -1,4 +1,4 @@
-"""Topic queries against their reference SQL, which decodes the frames in DuckDB."""
+"""Queries against their reference SQL; topic queries decode the frames in DuckDB."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ TOPIC_QUERIES = {
     "stream_deduplicate_transactions": (streams, 1),
     "stream_window_features": (streams, 3),
     "stream_sender_totals": (streams, 1),
+    "upsert_fraud_alerts": (store, 1),
+    "backfill_alerts_from_archive": (store, 1),
+    "scaled_features": (history, None),
+    "cluster_points": (history, 4),
+    "silhouette_frozen": (history, None),
 }
 
 

@@ -12,11 +12,17 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-# Queries over the topic start with ``WITH /*decoded_topic*/`` and get the
-# shared decoding steps of ``decoded_topic.sql.part`` in place of the marker.
-DECODED_TOPIC = "/*decoded_topic*/"
+# Shared steps: a query starting ``WITH /*name*/`` gets ``name.sql.part`` in
+# place of the marker (the topic decoder, the training feature rows).
+FRAGMENTS = ("decoded_topic", "training_feature_rows")
 
 
 def reference_sql() -> dict[str, str]:
-    fragment = (SQL_DIR / "decoded_topic.sql.part").read_text()
-    return {p.stem: p.read_text().replace(DECODED_TOPIC, fragment) for p in sorted(SQL_DIR.glob("*.sql"))}
+    parts = {name: (SQL_DIR / f"{name}.sql.part").read_text() for name in FRAGMENTS}
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        sql = path.read_text()
+        for name, text in parts.items():
+            sql = sql.replace(f"/*{name}*/", text)
+        out[path.stem] = sql
+    return out
