@@ -41,8 +41,9 @@ from pyspark.sql.types import (
 
 from txnwatch.functions.eventtime import clock_literal
 from txnwatch.operators import windows as W
+from txnwatch.operators import metrics as M
 from txnwatch.operators.metrics import METRIC_COUNTERS
-from txnwatch.operators.scoring import FrozenModel
+from txnwatch.operators.scoring import FrozenModel, scored_buckets
 from txnwatch.settings import DEFAULTS, Settings
 from txnwatch.sources.keyed_table import KeyedTable, merge_latest
 from txnwatch.streaming.jobs import deduplicated_stream, run
@@ -119,6 +120,20 @@ class ScorerTables:
         self.clocks = KeyedTable(s, f"{r}/clocks", "batch_id", CLOCK_SCHEMA, snapshots=False)
 
 
+def batch_clock(spark: SparkSession, tables: ScorerTables, batch_id: int, version: int) -> int:
+    """The batch's processing time in epoch microseconds, fixed at its first attempt.
+
+    A replayed batch finds its clock in the clocks table, so every row it
+    rewrites carries the same time as before.
+    """
+    known = tables.clocks.log().filter(F.col("batch_id") == batch_id).first()
+    if known is not None:
+        return int(known["clock_us"])
+    now = time.time_ns() // 1_000
+    tables.clocks.upsert(spark.createDataFrame([(batch_id, now)], CLOCK_SCHEMA), version, skip_empty=False)
+    return now
+
+
 class StreamScorer:
     """Scores micro-batches of deduplicated transactions with one frozen model."""
 
@@ -135,13 +150,7 @@ class StreamScorer:
     # ------------------------------------------------------------ per batch
 
     def _clock(self, batch_id: int, version: int) -> int:
-        """The batch's processing time in epoch microseconds, fixed at its first attempt."""
-        known = self.tables.clocks.log().filter(F.col("batch_id") == batch_id).first()
-        if known is not None:
-            return int(known["clock_us"])
-        now = time.time_ns() // 1_000
-        self.tables.clocks.upsert(self.spark.createDataFrame([(batch_id, now)], CLOCK_SCHEMA), version, skip_empty=False)
-        return now
+        return batch_clock(self.spark, self.tables, batch_id, version)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch (decode and de-duplication included) is computed once.
@@ -292,3 +301,82 @@ class StreamScorer:
         """Run the scorer over a message stream (drain and stop unless ``continuous_every``)."""
         writer = deduplicated_stream(messages).writeStream.foreachBatch(self.process)
         return run(writer, checkpoint, continuous_every)
+
+
+class PerBatchScorer:
+    """Scores each micro-batch on its own rows only.
+
+    This is the behaviour of a scorer that aggregates inside ``foreachBatch``:
+    a window whose rows arrive in two micro-batches is scored twice, on each
+    part, and no row is ever late.  Alerts and one metrics row per batch go to
+    the same keyed tables as ``StreamScorer``; ``grain`` chooses whether the
+    metrics count each transaction once (``"transaction"``) or once per window
+    with amounts truncated to whole units (``"window"``).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        model: FrozenModel,
+        root: str,
+        settings: Settings = DEFAULTS,
+        grain: str = "transaction",
+        stream_id: str | None = None,
+    ):
+        if grain not in ("transaction", "window"):
+            raise ValueError("grain is 'transaction' or 'window'")
+        self.spark = spark
+        self.model = model
+        self.settings = settings
+        self.grain = grain
+        self.tables = ScorerTables(spark, root)
+        self.stream_id = stream_id or uuid.uuid5(uuid.NAMESPACE_URL, root).hex
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            version = batch_id + 1
+            clock_us = batch_clock(self.spark, self.tables, batch_id, version)
+            size, slide = self.settings.scoring_window, self.settings.scoring_slide
+            buckets = scored_buckets(batch, {"m": self.model}, size, slide).persist()
+            try:
+                weighted = buckets.select("_n", "_secs", "_cents", "_f", F.col("_m_flagged").alias("windows_flagged"))
+                if self.grain == "transaction":
+                    row = M.transaction_grain_metrics(weighted, clock_us)
+                else:
+                    row = M.window_grain_metrics(weighted, W.windows_per_row(size, slide), clock_us)
+                fraud = buckets.filter(F.col("_m_flagged") > 0).select("sender_account", "_bucket")
+                timed = W.with_bucket(batch.filter(F.col(W.TS).isNotNull()), slide)
+                alerts = W.join_buckets(timed, fraud).select(
+                    "transaction_id",
+                    clock_literal(clock_us).alias("alert_timestamp"),
+                    F.lit(True).alias("active"),
+                )
+                self.tables.alerts.upsert(alerts, version)
+                self.tables.metrics.upsert(
+                    row.select(
+                        F.lit(self.stream_id).alias("stream_id"),
+                        F.lit(batch_id).cast("long").alias("batch_id"),
+                        "updated_at",
+                        *METRIC_COUNTERS,
+                    ),
+                    version,
+                    skip_empty=False,
+                )
+            finally:
+                buckets.unpersist()
+        finally:
+            batch.unpersist()
+
+    def alert_table(self, existing: DataFrame) -> DataFrame:
+        live = self.tables.alerts.read().select("transaction_id", "alert_timestamp")
+        return merge_latest(existing.select("transaction_id", "alert_timestamp"), live, "transaction_id")
+
+    def metrics_rows(self) -> DataFrame:
+        return self.tables.metrics.read()
+
+    def start(self, messages: DataFrame, checkpoint: str, continuous_every: str | None = None):
+        writer = deduplicated_stream(messages).writeStream.foreachBatch(self.process)
+        return run(writer, checkpoint, continuous_every)
