@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -102,18 +102,12 @@ def cluster_shares(assigned: DataFrame, cluster_col: str = "cluster") -> DataFra
     The rounding is done in integer hundredths of a percent, so it is exact.
     """
     sizes = assigned.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("transactions"))
-    total = F.sum("transactions").over(_whole())
+    # The window runs over the k per-cluster rows only.
+    total = F.sum("transactions").over(Window.partitionBy())
     hundredths = F.floor((F.col("transactions") * F.lit(20000) + total) / (total * F.lit(2)))
     return sizes.withColumn("percentage", (hundredths / F.lit(100.0)).cast("double"))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # Runs over the k per-cluster rows only.
-    return Window.partitionBy()
-
-
 # ---------------------------------------------------------------- silhouette
 
 
