@@ -15,6 +15,7 @@ SQL = reference_sql()
 TOPIC_QUERIES = {
     "decode_transaction_messages": (topic, 2),
     "quarantine_bad_messages": (topic, 2),
+    "quarantine_reason_daily": (topic, 2),
     "deduplicate_transactions": (topic, 2),
     "features_sliding": (topic, 3),
     "transaction_window_features": (topic, 2),

@@ -383,3 +383,24 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         .filter(F.col("deliveries") >= 2)
     )
+
+
+def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic messages per UTC broker day and reason, with their share of the day's messages.
+
+    A rise in one reason (say, bad event times after a producer release) shows
+    up here before it shows up as missing transactions.
+    """
+    msgs = inspected_messages(spark, folder).select(F.to_date("timestamp").alias("append_day"), "reject_reason")
+    daily = msgs.groupBy("append_day").agg(F.count(F.lit(1)).alias("_day_messages"))
+    rejected = (
+        msgs.filter(F.col("reject_reason").isNotNull())
+        .groupBy("append_day", F.col("reject_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    return rejected.join(daily, "append_day").select(
+        "append_day",
+        "reason",
+        "messages",
+        (F.lit(100.0) * F.col("messages") / F.col("_day_messages")).alias("share_pct"),
+    )
