@@ -4,7 +4,7 @@ Topic -> decode -> drop redelivered ids (streaming state) -> ``foreachBatch``.
 Each micro-batch:
 
 1. fixes its clock (written once, reused if the batch is replayed);
-2. appends its transactions to a transactions table partitioned by event hour;
+2. appends its transactions to a transactions table partitioned by ten-minute event slot;
 3. adds its per-(sender, 30 s bucket) totals to the bucket state table, re-scores
    every bucket whose windows changed (the touched buckets and their
    neighbours) on the complete totals seen so far;
@@ -56,7 +56,7 @@ TX_SCHEMA = StructType(
         StructField("transaction_id", StringType()),
         StructField("sender_account", StringType()),
         StructField("_bucket", LongType()),
-        StructField("_hour", LongType()),
+        StructField("_slot", LongType()),
     ]
 )
 BUCKET_SCHEMA = StructType(
@@ -99,10 +99,18 @@ CLOCK_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("clo
 TOTALS = ("_n", "_a", "_f", "_cents", "_secs")
 
 
+SLOT_US = 600_000_000
+
+
 def _hour_of(bucket):
     return bucket - F.pmod(bucket, F.lit(HOUR_US).cast("long"))
 
 
+def _slot_of(bucket):
+    """Ten-minute slot of a bucket: the partition of the scorer's transaction state."""
+    return bucket - F.pmod(bucket, F.lit(SLOT_US).cast("long"))
+
+
 @dataclass
 class ScorerTables:
     spark: SparkSession
@@ -111,7 +119,7 @@ class ScorerTables:
     def __post_init__(self):
         s, r = self.spark, self.root.rstrip("/")
         # State tables start empty (a table never written reads as empty) and are never compacted.
-        self.transactions = KeyedTable(s, f"{r}/transactions", "transaction_id", TX_SCHEMA, ("_hour",), snapshots=False)
+        self.transactions = KeyedTable(s, f"{r}/transactions", "transaction_id", TX_SCHEMA, ("_slot",), snapshots=False)
         self.buckets = KeyedTable(
             s, f"{r}/buckets", ["sender_account", "_bucket"], BUCKET_SCHEMA, ("_hour",), snapshots=False
         )
@@ -169,7 +177,7 @@ class StreamScorer:
         reach = self.k - 1
 
         tx = W.with_bucket(batch.filter(F.col(W.TS).isNotNull()), self.slide)
-        tx = tx.withColumn("_hour", _hour_of(F.col("_bucket")))
+        tx = tx.withColumns({"_hour": _hour_of(F.col("_bucket")), "_slot": _slot_of(F.col("_bucket"))})
         self.tables.transactions.upsert(tx.select(*TX_SCHEMA.fieldNames()), version, skip_empty=False)
         delta = W.bucket_totals(tx)
         # Event hours whose buckets can change or are needed to re-score.
@@ -185,7 +193,7 @@ class StreamScorer:
         before = self.tables.buckets.read(upto_batch=version - 1, where=F.col("_hour").isin(hours))
         scored = self._rescore(before, delta, clock_s, reach).persist()
         try:
-            self._write(scored, version, clock_us, hours)
+            self._write(scored, version, clock_us)
         finally:
             scored.unpersist()
 
@@ -244,7 +252,7 @@ class StreamScorer:
         )
         return scored.withColumn("detection", detection).withColumn("_hour", _hour_of(F.col("_bucket")))
 
-    def _write(self, scored: DataFrame, version: int, clock_us: int, hours: list[int]) -> None:
+    def _write(self, scored: DataFrame, version: int, clock_us: int) -> None:
         t = self.tables
         t.buckets.upsert(scored.select(*BUCKET_SCHEMA.fieldNames()), version, skip_empty=False)
 
@@ -254,7 +262,9 @@ class StreamScorer:
         changed = scored.filter(new_fraud | old_fraud).select(
             "sender_account", "_bucket", new_fraud.alias("_fraud")
         )
-        members = t.transactions.read(upto_batch=version, where=F.col("_hour").isin(hours))
+        # Only the ten-minute slots of buckets whose verdict matters are read.
+        slots = [r[0] for r in changed.select(_slot_of(F.col("_bucket"))).distinct().collect()]
+        members = t.transactions.read(upto_batch=version, where=F.col("_slot").isin(slots))
         alerts = members.join(changed, ["sender_account", "_bucket"]).select(
             "transaction_id",
             F.when(F.col("_fraud"), clock).alias("alert_timestamp"),
