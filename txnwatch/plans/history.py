@@ -14,7 +14,7 @@ from txnwatch.operators import windows as W
 from txnwatch.operators.decode import BAD_TIMESTAMP
 from txnwatch.operators.publish import encode_messages
 from txnwatch.plans.common import deduplicated, frozen_model, inspected_messages
-from txnwatch.session import ensure_checkpoint_dir, new_run_dir
+from txnwatch.session import ensure_checkpoint_dir, new_run_dir, stage
 from txnwatch.settings import DEFAULTS, Settings
 from txnwatch.sources import tables
 from txnwatch.sources.csv_extract import read_history_csv, typed_history
@@ -188,9 +188,8 @@ def score_with_trained_model(spark: SparkSession, folder: str, settings: Setting
     """Train and save on the extract, reload the saved model, and score the topic's transactions."""
     _, _, path = train_model(spark, folder, settings)
     model = T.load(spark, path).frozen()
-    verdicts = S.transaction_verdicts(
-        deduplicated(spark, folder), model, settings.scoring_window, settings.scoring_slide
-    )
+    tx = stage(spark, deduplicated(spark, folder), "deduplicated-topic")
+    verdicts = S.transaction_verdicts(tx, model, settings.scoring_window, settings.scoring_slide)
     return verdicts.select(
         "transaction_id", F.col("windows_flagged").cast("int").alias("windows_flagged"), "is_fraud"
     )
