@@ -52,8 +52,12 @@ def features_sliding(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def transaction_window_features(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each transaction with the totals of every sliding window that contains it."""
-    return W.transaction_windows(deduplicated(spark, folder), settings.scoring_window, settings.scoring_slide)
+    """Each transaction with the totals of every sliding window that contains it.
+
+    The deduplicated topic feeds both the window totals and the join back, so it is staged once.
+    """
+    tx = stage(spark, deduplicated(spark, folder), "deduplicated-topic")
+    return W.transaction_windows(tx, settings.scoring_window, settings.scoring_slide)
 
 
 def _scored(spark: SparkSession, folder: str, settings: Settings, models: dict | None = None) -> DataFrame:
@@ -392,15 +396,13 @@ def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     up here before it shows up as missing transactions.
     """
     msgs = inspected_messages(spark, folder).select(F.to_date("timestamp").alias("append_day"), "reject_reason")
-    daily = msgs.groupBy("append_day").agg(F.count(F.lit(1)).alias("_day_messages"))
-    rejected = (
-        msgs.filter(F.col("reject_reason").isNotNull())
-        .groupBy("append_day", F.col("reject_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("messages"))
+    per_reason = msgs.groupBy("append_day", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("messages")
     )
-    return rejected.join(daily, "append_day").select(
-        "append_day",
-        "reason",
-        "messages",
-        (F.lit(100.0) * F.col("messages") / F.col("_day_messages")).alias("share_pct"),
+    # The day total is summed over the few (day, reason) rows, valid messages included.
+    day_total = F.sum("messages").over(Window.partitionBy("append_day"))
+    return (
+        per_reason.withColumn("share_pct", F.lit(100.0) * F.col("messages") / day_total)
+        .filter(F.col("reason").isNotNull())
+        .select("append_day", "reason", "messages", "share_pct")
     )
