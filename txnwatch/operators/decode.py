@@ -48,7 +48,13 @@ def reject_reason(value: Column, record_ok: Column, event_time: Column) -> Colum
     )
 
 
-def inspect_messages(messages: DataFrame, fail_on_reject: bool = False, keep_raw: bool = False) -> DataFrame:
+def inspect_messages(
+    messages: DataFrame,
+    fail_on_reject: bool = False,
+    keep_raw: bool = False,
+    with_key: bool = True,
+    with_topic: bool = True,
+) -> DataFrame:
     """Decode every message and label it.
 
     Output: topic, partition, offset, timestamp (broker), message_key, the seven
@@ -56,16 +62,25 @@ def inspect_messages(messages: DataFrame, fail_on_reject: bool = False, keep_raw
     text), is_failed_transaction and reject_reason (plus the raw key and value
     with ``keep_raw``).  With ``fail_on_reject``
     the first rejected message stops the job with an error naming it.
+
+    Columns cross into the Arrow decoder whole, so Spark cannot prune them
+    there; ``with_key=False`` / ``with_topic=False`` leave the message key and
+    topic out before decoding (their output columns are then null).
     """
-    decoded = wire.decode_record(messages, "value", prefix="_rec")
+    needed = ["value", "partition", "offset", "timestamp"]
+    if with_topic:
+        needed.append("topic")
+    if with_key or keep_raw:
+        needed.append("key")
+    decoded = wire.decode_record(messages.select(*needed), "value", prefix="_rec")
     ts = parse_event_time(F.col("transaction_timestamp"))
     reason = reject_reason(F.col("value"), F.col("_rec_ok"), ts)
     fields = [
-        F.col("topic"),
+        F.col("topic") if with_topic else F.lit(None).cast("string").alias("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp"),
-        F.col("key").cast("string").alias("message_key"),
+        (F.col("key").cast("string") if with_key else F.lit(None).cast("string")).alias("message_key"),
         F.col("transaction_id"),
         ts.alias("transaction_timestamp"),
         F.col("transaction_amount"),

@@ -11,13 +11,15 @@ from txnwatch.settings import DEFAULTS, Settings
 from txnwatch.sources import tables
 
 
-def inspected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return inspect_messages(tables.messages(spark, folder))
+def inspected_messages(spark: SparkSession, folder: str, with_key: bool = True, with_topic: bool = True) -> DataFrame:
+    """Every topic message decoded and labelled (see ``inspect_messages``)."""
+    return inspect_messages(tables.messages(spark, folder), with_key=with_key, with_topic=with_topic)
 
 
 def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid topic messages with their broker time, repeats kept."""
-    return valid_transactions(inspected_messages(spark, folder), keep_broker_time=True)
+    """Valid topic messages with their broker time, repeats kept (message key and topic not read)."""
+    inspected = inspect_messages(tables.messages(spark, folder), with_key=False, with_topic=False)
+    return valid_transactions(inspected, keep_broker_time=True)
 
 
 def deduplicated(spark: SparkSession, folder: str) -> DataFrame:

@@ -262,7 +262,7 @@ def event_time_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.col("transaction_timestamp").alias("raw_value"),
     )
     topic = (
-        inspected_messages(spark, folder)
+        inspected_messages(spark, folder, with_key=False, with_topic=False)
         .filter(F.col("reject_reason") == F.lit(BAD_TIMESTAMP))
         .select(F.lit("topic").alias("source"), "transaction_id", F.col("event_time_text").alias("raw_value"))
     )

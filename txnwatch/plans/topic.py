@@ -36,7 +36,7 @@ def decode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic message that cannot become a transaction row, with its reason."""
-    return quarantined(inspected_messages(spark, folder))
+    return quarantined(inspected_messages(spark, folder, with_key=False, with_topic=False))
 
 
 def deduplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +263,7 @@ def approx_distinct_senders_hourly(spark: SparkSession, folder: str, relative_sd
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offsets, gaps, message and rejected counts, append times, event delay."""
-    msgs = inspected_messages(spark, folder)
+    msgs = inspected_messages(spark, folder, with_key=False)
     valid = F.col("reject_reason").isNull()
     delay = (F.unix_micros("timestamp") - F.unix_micros("transaction_timestamp")) / F.lit(1_000_000.0)
     return (
@@ -345,7 +345,7 @@ def topic_throughput_by_minute(spark: SparkSession, folder: str, settings: Setti
     """
     minute = F.date_trunc("minute", "timestamp").alias("append_minute")
     # Three aggregates read the decoded topic; decode it once.
-    msgs = stage(spark, inspected_messages(spark, folder), "inspected-topic")
+    msgs = stage(spark, inspected_messages(spark, folder, with_key=False, with_topic=False), "inspected-topic")
     counts = msgs.groupBy(minute).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reject_reason").isNull()).alias("valid")
     )
@@ -395,7 +395,9 @@ def quarantine_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     A rise in one reason (say, bad event times after a producer release) shows
     up here before it shows up as missing transactions.
     """
-    msgs = inspected_messages(spark, folder).select(F.to_date("timestamp").alias("append_day"), "reject_reason")
+    msgs = inspected_messages(spark, folder, with_key=False, with_topic=False).select(
+        F.to_date("timestamp").alias("append_day"), "reject_reason"
+    )
     per_reason = msgs.groupBy("append_day", F.col("reject_reason").alias("reason")).agg(
         F.count(F.lit(1)).alias("messages")
     )
