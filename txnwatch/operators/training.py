@@ -96,12 +96,14 @@ def nearest(points: list[Column], centres: list[tuple[float, ...]]) -> Column:
     return F.array_min(F.array(*candidates)).getField("i")
 
 
-def cluster_shares(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+def cluster_shares(assigned: DataFrame, cluster_col: str = "cluster", weight: str | None = None) -> DataFrame:
     """Rows per cluster and their share in percent, rounded half up to 2 places.
 
-    The rounding is done in integer hundredths of a percent, so it is exact.
+    With ``weight`` each input row stands for that many rows.  The rounding is
+    done in integer hundredths of a percent, so it is exact.
     """
-    sizes = assigned.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("transactions"))
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    sizes = assigned.groupBy(cluster_col).agg(size.cast("long").alias("transactions"))
     # The window runs over the k per-cluster rows only.
     total = F.sum("transactions").over(Window.partitionBy())
     hundredths = F.floor((F.col("transactions") * F.lit(20000) + total) / (total * F.lit(2)))

@@ -77,10 +77,23 @@ def _assigned(spark: SparkSession, folder: str, settings: Settings) -> tuple[Dat
     return rows.withColumn("cluster", cluster.cast("int")), model
 
 
+def _assigned_windows(spark: SparkSession, folder: str, settings: Settings) -> tuple[DataFrame, S.FrozenModel]:
+    """Tumbling windows with a window amount, each assigned to a cluster of the frozen model.
+
+    Every training row of a window carries the same features, so counts over
+    training rows are sums of the window counts: no join back to rows.
+    """
+    model = frozen_model(spark, folder, settings)
+    windows = W.window_features(history_transactions(spark, folder), settings.training_window)
+    windows = windows.filter(F.col(W.AMOUNT).isNotNull())
+    cluster = model.assign(F.col(W.COUNT), F.col(W.AMOUNT), F.col(W.FAILED))
+    return windows.withColumn("cluster", cluster.cast("int")), model
+
+
 def cluster_distribution(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Training rows per cluster of the frozen model, with share and role."""
-    assigned, model = _assigned(spark, folder, settings)
-    shares = T.cluster_shares(assigned)
+    windows, model = _assigned_windows(spark, folder, settings)
+    shares = T.cluster_shares(windows, weight=W.COUNT)
     return shares.select(
         "cluster", model.role(F.col("cluster")).alias("role"), "transactions", "percentage"
     )
@@ -88,10 +101,10 @@ def cluster_distribution(spark: SparkSession, folder: str, settings: Settings =
 
 def cluster_points(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct feature points with their cluster and multiplicity (the 3-D scatter data)."""
-    assigned, _ = _assigned(spark, folder, settings)
-    return assigned.groupBy(
+    windows, _ = _assigned_windows(spark, folder, settings)
+    return windows.groupBy(
         W.COUNT, F.round(W.AMOUNT, 2).alias(W.AMOUNT), W.FAILED, "cluster"
-    ).agg(F.count(F.lit(1)).alias("transactions"))
+    ).agg(F.sum(W.COUNT).cast("long").alias("transactions"))
 
 
 def silhouette_frozen(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
