@@ -113,22 +113,49 @@ def cluster_shares(assigned: DataFrame, cluster_col: str = "cluster", weight: st
 # ---------------------------------------------------------------- silhouette
 
 
-def silhouette(points: DataFrame, vector_cols: list[str], cluster_col: str = "cluster") -> DataFrame:
+def weighted_scales(rows: DataFrame, weight: str, cols=FEATURE_COLUMNS) -> tuple:
+    """Sample standard deviations of ``cols`` where each row stands for ``weight`` rows (None if fewer than 2)."""
+    w = F.col(weight).cast("double")
+    sums = rows.agg(
+        F.sum(w).alias("n"),
+        *[F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
+        *[F.sum(w * F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = sums["n"] or 0.0
+    if n < 2:
+        return tuple(None for _ in cols)
+    out = []
+    for i in range(len(cols)):
+        mean = sums[f"s{i}"] / n
+        var = max((sums[f"q{i}"] - n * mean * mean) / (n - 1), 0.0)
+        out.append(math.sqrt(var))
+    return tuple(out)
+
+
+def silhouette(points: DataFrame, vector_cols: list[str], cluster_col: str = "cluster", weight: str | None = None) -> DataFrame:
     """Mean silhouette with squared Euclidean distance, in closed form.
 
     For a point x of cluster A, the mean squared distance to A's points
     (itself included) is |x|^2 - 2 x.mean_A + mean_A(|y|^2), so one pass
     computes per-cluster count, mean and mean squared norm, and a second pass
-    scores each point.  No pairs of points are formed.
+    scores each point.  No pairs of points are formed.  With ``weight`` each
+    row stands for that many identical points.
     """
     dims = [F.col(c) for c in vector_cols]
     norm2 = sum_cols([d * d for d in dims])
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     stats_rows = (
         points.groupBy(cluster_col)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.avg(d).alias(f"m{i}") for i, d in enumerate(dims)],
-            F.avg(norm2).alias("q"),
+            F.sum(w).alias("_w"),
+            *[F.sum(w * d).alias(f"_s{i}") for i, d in enumerate(dims)],
+            F.sum(w * norm2).alias("_q"),
+        )
+        .select(
+            cluster_col,
+            F.col("_w").cast("long").alias("n"),
+            *[(F.col(f"_s{i}") / F.col("_w")).alias(f"m{i}") for i in range(len(dims))],
+            (F.col("_q") / F.col("_w")).alias("q"),
         )
         .collect()
     )
@@ -155,7 +182,9 @@ def silhouette(points: DataFrame, vector_cols: list[str], cluster_col: str = "cl
     a, b = own, other
     denom = F.greatest(a, b)
     s = F.when((size == 1) | (denom == 0), F.lit(0.0)).otherwise((b - a) / denom)
-    return points.agg(F.avg(s).alias("silhouette"), F.count(F.lit(1)).alias("points"))
+    return points.agg(
+        (F.sum(w * s) / F.sum(w)).alias("silhouette"), F.sum(w).cast("long").alias("points")
+    )
 
 
 def sum_cols(cols: list[Column]) -> Column:

@@ -70,13 +70,6 @@ def scaled_features(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return T.scaled_vectors(rows, T.fit_scales(rows))
 
 
-def _assigned(spark: SparkSession, folder: str, settings: Settings) -> tuple[DataFrame, S.FrozenModel]:
-    model = frozen_model(spark, folder, settings)
-    rows = _feature_rows(spark, folder, settings)
-    cluster = model.assign(F.col(W.COUNT), F.col(W.AMOUNT), F.col(W.FAILED))
-    return rows.withColumn("cluster", cluster.cast("int")), model
-
-
 def _assigned_windows(spark: SparkSession, folder: str, settings: Settings) -> tuple[DataFrame, S.FrozenModel]:
     """Tumbling windows with a window amount, each assigned to a cluster of the frozen model.
 
@@ -110,15 +103,17 @@ def cluster_points(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def silhouette_frozen(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Silhouette of the scaled training rows under the frozen model's assignments.
 
-    The feature rows are computed once and kept for the three passes (scales,
-    per-cluster moments, per-point scores); the one-row result is returned.
+    All training rows of a window are the same point, so the scales, the
+    per-cluster moments and the mean score are taken over windows weighted
+    by their count; the windows are kept for the three passes and the
+    one-row result is returned.
     """
-    assigned, _ = _assigned(spark, folder, settings)
-    rows = assigned.select("cluster", *T.FEATURE_COLUMNS).persist()
+    windows, _ = _assigned_windows(spark, folder, settings)
+    rows = windows.select("cluster", *T.FEATURE_COLUMNS).persist()
     try:
-        sds = T.fit_scales(rows)
-        points = rows.select("cluster", *T.scaled_columns(sds))
-        result = T.silhouette(points, ["_s0", "_s1", "_s2"]).collect()
+        sds = T.weighted_scales(rows, W.COUNT)
+        points = rows.select("cluster", F.col(W.COUNT).alias("_weight"), *T.scaled_columns(sds))
+        result = T.silhouette(points, ["_s0", "_s1", "_s2"], weight="_weight").collect()
     finally:
         rows.unpersist()
     schema = StructType([StructField("silhouette", DoubleType()), StructField("points", LongType())])
