@@ -204,15 +204,24 @@ class LloydResult:
     iterations: int
 
 
-def lloyd(points: DataFrame, vector_cols: list[str], start: list[tuple[float, ...]], max_iter: int = 20, tol: float = 1e-4) -> LloydResult:
+def lloyd(
+    points: DataFrame,
+    vector_cols: list[str],
+    start: list[tuple[float, ...]],
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    weight: str | None = None,
+) -> LloydResult:
     """Lloyd's algorithm from fixed start centres.
 
     Each iteration is one distributed pass: assign every point to its nearest
     centre, then average per cluster (k rows reach the driver).  A centre with
     no points stays where it is.  Stops after the first iteration in which no
-    centre moves more than ``tol``, or after ``max_iter``.
+    centre moves more than ``tol``, or after ``max_iter``.  With ``weight``
+    each row stands for that many identical points.
     """
     dims = [F.col(c) for c in vector_cols]
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     centres = [tuple(float(x) for x in c) for c in start]
     counts = [0] * len(centres)
     iterations = 0
@@ -221,7 +230,12 @@ def lloyd(points: DataFrame, vector_cols: list[str], start: list[tuple[float, ..
         label = nearest(dims, centres)
         rows = (
             points.groupBy(label.alias("_c"))
-            .agg(F.count(F.lit(1)).alias("n"), *[F.avg(d).alias(f"m{i}") for i, d in enumerate(dims)])
+            .agg(F.sum(w).alias("_w"), *[F.sum(w * d).alias(f"_s{i}") for i, d in enumerate(dims)])
+            .select(
+                "_c",
+                F.col("_w").cast("long").alias("n"),
+                *[(F.col(f"_s{i}") / F.col("_w")).alias(f"m{i}") for i in range(len(dims))],
+            )
             .collect()
         )
         moved = 0.0

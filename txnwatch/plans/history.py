@@ -123,14 +123,19 @@ def silhouette_frozen(spark: SparkSession, folder: str, settings: Settings = DEF
 def refine_centres_lloyd(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, max_iter: int = 20, tol: float = 1e-4
 ) -> DataFrame:
-    """Lloyd iterations on the scaled training rows from the frozen model's centres."""
+    """Lloyd iterations on the scaled training rows from the frozen model's centres.
+
+    The rows of one tumbling window are the same point, so each iteration runs
+    over the windows, weighted by their count (checkpointed once).
+    """
     ensure_checkpoint_dir(spark)
     model = frozen_model(spark, folder, settings)
-    rows = _feature_rows(spark, folder, settings)
-    sds = T.fit_scales(rows)
-    points = rows.select(*T.scaled_columns(sds)).checkpoint(eager=True)
+    windows = W.window_features(history_transactions(spark, folder), settings.training_window)
+    windows = windows.filter(F.col(W.AMOUNT).isNotNull()).select(*T.FEATURE_COLUMNS).checkpoint(eager=True)
+    sds = T.weighted_scales(windows, W.COUNT)
+    points = windows.select(F.col(W.COUNT).alias("_weight"), *T.scaled_columns(sds))
     start = [tuple(c / s for c, s in zip(centre, sds)) for centre in model.centres]
-    result = T.lloyd(points, ["_s0", "_s1", "_s2"], start, max_iter, tol)
+    result = T.lloyd(points, ["_s0", "_s1", "_s2"], start, max_iter, tol, weight="_weight")
     out = [
         (int(cluster), *(x * s for x, s in zip(centre, sds)), int(n), int(result.iterations))
         for cluster, centre, n in zip(model.clusters, result.centres, result.points)
