@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -156,3 +157,17 @@ def test_backfill_alerts_from_archive(spark, sf001):
     assert existing <= set(got)
     flagged = {k for k, v in got.items() if v == dt.datetime(2026, 3, 6)}
     assert flagged and flagged <= set(got)
+
+
+def test_keyed_table_with_partition_column(spark, tmp_path):
+    schema = StructType(
+        [StructField("k", StringType()), StructField("hour", LongType()), StructField("v", LongType())]
+    )
+    table = KeyedTable(spark, str(tmp_path / "p"), "k", schema, partition_by=("hour",)).create_if_absent()
+    assert table.read().count() == 0
+    table.upsert(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), 1)
+    table.upsert(spark.createDataFrame([("a", 1, 5)], schema), 2)
+    table.upsert(spark.createDataFrame([("a", 1, 5)], schema), 2)  # a replayed batch
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 5), ("b", 2, 1)]
+    assert [tuple(r) for r in table.read(upto_batch=1, where=F.col("hour") == 1).collect()] == [("a", 1, 1)]
+    assert table.read().columns == ["k", "hour", "v"]
