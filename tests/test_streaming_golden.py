@@ -43,6 +43,7 @@ def _record(tid, ts, amount, sender, status="completed"):
     return (tid, ts, amount, sender, "account-000009", "transfer", status)
 
 
+# Made-up transactions for these tests: one sender's burst around midnight.
 T = {
     "t2": _record("t2", "2024-01-01 00:00:20", 6000.75, "account-000002"),
     "t3": _record("t3", "2024-01-01 00:00:25.5", 4000.25, "account-000002", "failed"),

@@ -241,6 +241,7 @@ def test_approx_distinct_senders_within_bounds(spark, sf001):
 
 
 def _golden(spark):
+    # A made-up eight-row batch covering window edges, a burst and case-sensitive status.
     rows = [
         ("t1", "2024-01-01 00:00:05", 100.50, "account-000001", "completed"),
         ("t2", "2024-01-01 00:00:20", 6000.75, "account-000002", "completed"),
