@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Encoded words kept per Python worker, about 200 bytes each; beyond that the memory starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 #: How byte-level BPE splits text before it merges bytes; part of the tokenizer's format.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -63,11 +63,15 @@ class TextEncoder(dict):
         return ids
 
     def _encode_part(self, part: str) -> bytes:
-        ids = array("I")
-        for piece in PIECES.findall(part):
-            letters = piece.encode().decode("latin-1").translate(self.letters)
-            ids.extend([t.id for t in self.merge(letters)])
-        return ids.tobytes()
+        if part.removeprefix(" ").isalpha():
+            return self._merge_bytes(part)
+        return b"".join([
+            self[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self._merge_bytes(piece) for piece in PIECES.findall(part)
+        ])
+
+    def _merge_bytes(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.merge(letters)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
