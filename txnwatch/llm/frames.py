@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnwatch.session import stage
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -15,3 +19,17 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def stage_and_free(df: DataFrame, label: str) -> DataFrame:
+    """:func:`txnwatch.session.stage`, after which the shuffle files of ``df`` are deleted at once.
+
+    Jobs of many large steps would otherwise hold the shuffles of all of them until the driver collects garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return stage(df.sparkSession, df, label)
+    finally:
+        conf.set(FREE_SHUFFLES, before)

@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm.frames import free_name, read
+from txnwatch.llm.frames import free_name, read, stage_and_free
 from txnwatch.llm.words import SPACED_FOLDED, blocks, mix, ngrams, short_texts, words_of
-from txnwatch.session import stage
 
 NGRAM_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Members of a group, and documents that search a group in one task.
 GROUP_SIZE, QUERIES_AT_ONCE = 128, 512
+#: Text hashes, 16 bytes each, that are sent to all tasks at most.
+MOST_BROADCAST = 4_000_000
 _SET = "set_id long, n long, tokens array<long>"
 
 
@@ -160,14 +161,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round takes the smallest label among the neighbours and then the label of that label, so long chains shrink
     by halves.
     """
-    spark = links.sparkSession
-    both = stage(spark, links.unionAll(links.select("b", "a")).distinct(), "links")
-    labels = stage(spark, both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    both = stage_and_free(links.unionAll(links.select("b", "a")).distinct(), "links")
+    labels = stage_and_free(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         above = lower.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        changed = stage(spark, lower.join(above, "component").select("node", F.least("next", "component").alias("component"), (F.least("next", "component") != F.col("old")).alias("moved")), "labels")
+        changed = stage_and_free(lower.join(above, "component").select("node", F.least("next", "component").alias("component"), (F.least("next", "component") != F.col("old")).alias("moved")), "labels")
         labels = changed.drop("moved")
         if not changed.where("moved").take(1):
             return labels
@@ -175,28 +175,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(node, component) of all linked sets among ``sets`` (set_id, n, tokens rarest first)."""
-    spark = sets.sparkSession
     first = F.slice("tokens", F.lit(1), (F.size("tokens") - least_overlap(F.col("n"), percent) + 1).cast("int"))
-    postings = stage(spark, sets.select("set_id", F.explode(first).alias("token")), "postings")
+    postings = stage_and_free(sets.select("set_id", F.explode(first).alias("token")), "postings")
     leaders = postings.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    postings = stage(spark, postings.join(leaders.drop("last"), "token"), "postings")
+    postings = stage_and_free(postings.join(leaders.drop("last"), "token"), "postings")
     grouped = postings.groupBy("set_id").agg(F.min("leader").alias("group_id"))
     chunks = grouped.groupBy("group_id").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("chunks"))
     grouped = grouped.join(chunks, "group_id").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks"))).drop("chunks")
-    members = stage(spark, sets.join(grouped, "set_id"), "groups")
+    members = stage_and_free(sets.join(grouped, "set_id"), "groups")
 
     # The leader of each group is compared with all of it, which connects most copies of one text at linear cost.
     leading = members.select(F.col("group_id").alias("set_id"), "group_id", "chunk").distinct()
-    links = stage(spark, _open_groups(members.withColumn("component", F.col("set_id")), leading, percent), "links")
+    links = stage_and_free(_open_groups(members.withColumn("component", F.col("set_id")), leading, percent), "links")
     labels = connected_components(links).withColumnRenamed("node", "set_id")
 
     # The rest: the matrix gives the groups with a member in another component; the smaller component asks.
-    labelled = stage(spark, members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
+    labelled = stage_and_free(members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
     weights = labelled.groupBy("component").agg(F.struct(F.count(F.lit(1)).alias("size"), F.col("component").alias("id")).alias("weight"))
     rows = postings.select("token", "set_id").join(labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component"), "set_id")
     matrix = rows.groupBy("token", "group_id", "chunk").agg(F.max("weight").alias("heaviest"))
     asking = rows.select("token", "set_id", "weight").join(matrix, "token").where("weight < heaviest").select("set_id", "group_id", "chunk").distinct()
-    more = stage(spark, _open_groups(labelled, stage(spark, asking, "queries"), percent), "links")
+    more = stage_and_free(_open_groups(labelled, stage_and_free(asking, "queries"), percent), "links")
     return connected_components(links.unionAll(more))
 
 
@@ -206,13 +205,15 @@ def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     Texts link when they share ``percent`` of their joint distinct word 5-grams.  A text without words links with nothing; rows with equal
     sets of n-grams always belong together.  A null doc_id counts as larger than any other.
     """
-    spark = docs.sparkSession
-    prints = stage(spark, _fingerprints(docs, percent), "fingerprints")
+    prints = stage_and_free(_fingerprints(docs, percent), "fingerprints")
     texts = docs.select("text").where(F.length("text") > 0).withColumn("text_hash", F.xxhash64("text"))
-    sets = _whole_sets(texts.join(_maybe_linked(prints, percent), "text_hash", "left_semi")).dropDuplicates(["set_id"])
-    labels = link_sets(stage(spark, _shared_tokens(stage(spark, sets, "sets"), percent), "shared-sets"), percent)
+    wanted = stage_and_free(_maybe_linked(prints, percent), "maybe-linked")
+    if wanted.count() <= MOST_BROADCAST:  # else Spark shuffles the texts
+        wanted = F.broadcast(wanted)
+    sets = _whole_sets(texts.join(wanted, "text_hash", "left_semi")).dropDuplicates(["set_id"])
+    labels = link_sets(stage_and_free(_shared_tokens(stage_and_free(sets, "sets"), percent), "shared-sets"), percent)
     lowest = prints.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
-    lowest = stage(spark, lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "components")
+    lowest = stage_and_free(lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "components")
     whole = lowest.groupBy("component").agg(F.min("lowest").alias("component_id"))
     by_set = lowest.join(whole, "component").select("set_id", "component_id")
     alone = prints.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
