@@ -177,8 +177,11 @@ def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(node, component) of all linked sets among ``sets`` (set_id, n, tokens rarest first)."""
     first = F.slice("tokens", F.lit(1), (F.size("tokens") - least_overlap(F.col("n"), percent) + 1).cast("int"))
     postings = stage_and_free(sets.select("set_id", F.explode(first).alias("token")), "postings")
-    leaders = postings.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    postings = stage_and_free(postings.join(leaders.drop("last"), "token"), "postings")
+    # Many n-grams of a passage are in exactly the same sets; one of them stands for all.
+    owners = F.struct(F.max("set_id"), F.count(F.lit(1)), F.bit_xor(F.xxhash64("set_id")))
+    lists = postings.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"), owners.alias("owners")).where("leader < last")
+    leaders = lists.groupBy("leader", "owners").agg(F.min("token").alias("token")).drop("owners")
+    postings = stage_and_free(postings.join(leaders, "token"), "postings")
     grouped = postings.groupBy("set_id").agg(F.min("leader").alias("group_id"))
     chunks = grouped.groupBy("group_id").agg(F.ceil(F.count(F.lit(1)) / GROUP_SIZE).alias("chunks"))
     grouped = grouped.join(chunks, "group_id").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks"))).drop("chunks")
