@@ -195,9 +195,16 @@ def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     # The rest: the matrix gives the groups with a member in another component; the smaller component asks.
     labelled = stage_and_free(members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
     weights = labelled.groupBy("component").agg(F.struct(F.count(F.lit(1)).alias("size"), F.col("component").alias("id")).alias("weight"))
-    rows = postings.select("token", "set_id").join(labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component"), "set_id")
-    matrix = rows.groupBy("token", "group_id", "chunk").agg(F.max("weight").alias("heaviest"))
-    asking = rows.select("token", "set_id", "weight").join(matrix, "token").where("weight < heaviest").select("set_id", "group_id", "chunk").distinct()
+    weighed = labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component")
+    matrix = postings.select("token", "set_id").join(weighed, "set_id").groupBy("token", "group_id", "chunk").agg(
+        F.min("weight").alias("lightest"), F.max("weight").alias("heaviest")
+    )
+    matrix = stage_and_free(matrix, "matrix")
+    own = ["own_group", "own_chunk"]
+    pairs = matrix.select("token", "lightest", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1])).join(matrix.drop("lightest"), "token")
+    pairs = pairs.where("lightest < heaviest").groupBy(*own, "group_id", "chunk").agg(F.max("heaviest").alias("heaviest"))
+    members = weighed.select("set_id", "weight", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1]))
+    asking = members.join(pairs, own).where("weight < heaviest").select("set_id", "group_id", "chunk")
     more = stage_and_free(_open_groups(labelled, stage_and_free(asking, "queries"), percent), "links")
     return connected_components(links.unionAll(more))
 
