@@ -196,3 +196,14 @@ def test_quarantine_table_keeps_raw_bytes(spark, tmp_path):
     assert set(got) == {1, 2}
     assert bytes(got[1]["value"]) == b"\x07bad" and got[1]["reason"] == "short_frame"
     assert got[2]["value"] is None and got[2]["reason"] == "null_value"
+
+
+def test_padded_length_prefix_is_valid():
+    import pyarrow as pa
+
+    from txnwatch.functions.wire import decode_arrays
+
+    texts = [b"id", b"2026-03-02 00:00:00", b"a", b"b", b"transfer", b"ok"]
+    padded = [bytes([0x80 | 2 * len(t), 0x80, 0x80, 0x80, 0x80, 0x00]) + t for t in texts]
+    record = padded[0] + padded[1] + b"\0" * 8 + b"".join(padded[2:])
+    assert decode_arrays(pa.array([b"\0\0\0\0\1" + record, b"\0\0\0\0\1" + record[:-1]], pa.binary()))["ok"].to_pylist() == [True, False]

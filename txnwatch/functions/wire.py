@@ -26,9 +26,10 @@ from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StructField,
 
 HEADER_BYTES = 5
 MAGIC_BYTE = 0
-# Longest length prefix accepted: 4 varint bytes give lengths up to 2**27
-# bytes, far above any message a topic accepts.
-MAX_VARINT_BYTES = 4
+# A length prefix is a 64-bit varint, so it may take 10 bytes, padded ones included.
+MAX_VARINT_BYTES = 10
+# The longest string a column holds has 2**31 - 1 bytes; its prefix takes 5.
+WRITTEN_VARINT_BYTES = 5
 
 STRING_FIELDS = (
     "transaction_id",
@@ -120,6 +121,8 @@ def decode_arrays(values: pa.Array) -> dict[str, pa.Array]:
             last = take & (b < 128)
             size = np.where(last, k + 1, size)
             done |= last | (b < 0)
+            if done.all():
+                break
         length = (raw >> 1) ^ -(raw & 1)
         start = pos + size
         ok = ok & (size > 0) & (length >= 0) & (start + length <= end)
@@ -194,12 +197,12 @@ def frame_byte0(data: Column) -> Column:
 def varint_bytes(n: Column) -> Column:
     """Unsigned base-128 varint of a non-negative long, low groups first."""
     size = None
-    for k in range(1, MAX_VARINT_BYTES):
+    for k in range(1, WRITTEN_VARINT_BYTES):
         cond = n < F.lit(1 << (7 * k)).cast("long")
         size = F.when(cond, F.lit(k)) if size is None else size.when(cond, F.lit(k))
-    size = size.otherwise(F.lit(MAX_VARINT_BYTES))
+    size = size.otherwise(F.lit(WRITTEN_VARINT_BYTES))
     parts = []
-    for k in range(MAX_VARINT_BYTES):
+    for k in range(WRITTEN_VARINT_BYTES):
         group = F.shiftright(n, 7 * k).bitwiseAND(F.lit(127))
         byte = group.bitwiseOR(F.when(size > F.lit(k + 1), F.lit(128)).otherwise(F.lit(0)))
         parts.append(F.when(size > F.lit(k), F.lpad(F.hex(byte), 2, "0")))
