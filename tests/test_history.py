@@ -203,3 +203,20 @@ def test_event_time_rejects_and_thresholds(spark, sf001):
     assert sum(r["source"] == "history" for r in got) == issues["bad_timestamp"]
     with pytest.raises(ValueError):
         history.check_history_thresholds(history.validate_history_rows(spark, sf001), {"repeated_row": 0})
+
+
+def test_features_without_spread(spark, tmp_path):
+    rows = [(f"t{k}", f"2026-03-03 10:{k:02d}:00", f"s{k}", "r", "x", "ok", float(a)) for k, a in enumerate([10, 12, 9000, 9100])]
+    names = "transaction_id string, transaction_timestamp string, sender_account string, receiver_account string, transaction_type string, transaction_status string, transaction_amount double"
+    spark.createDataFrame(rows, names).write.parquet(str(tmp_path / "txn_history.parquet"))
+    centres = [("baseline", 0, "normal", 1.0, 100.0, 0.0, 1.0, 1.0, 1.0), ("baseline", 1, "fraud", 2.0, 8000.0, 1.0, 1.0, 1.0, 1.0)]
+    names = "model_name string, cluster int, role string, centre_count double, centre_amount double, centre_failed double, sigma_count double, sigma_amount double, sigma_failed double"
+    spark.createDataFrame(centres, names).write.parquet(str(tmp_path / "kmeans_centres.parquet"))
+    got = history.refine_centres_lloyd(spark, str(tmp_path)).orderBy("cluster").collect()
+    assert [(r["centre_count"], round(r["centre_amount"], 6), r["centre_failed"], r["points"]) for r in got] == [(0, 11, 0, 2), (0, 9050, 0, 2)]
+
+
+def test_deviation_of_constant_amounts(spark):
+    rows = spark.range(10_000).select(F.lit(1000).alias("w"), F.lit(5000.1).alias("x"), (F.col("id") % 2).cast("double").alias("y"))
+    constant, halves = T.weighted_scales(rows, "w", ("x", "y"))
+    assert constant == 0 and abs(halves - 0.5) < 1e-6

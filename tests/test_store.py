@@ -171,3 +171,13 @@ def test_keyed_table_with_partition_column(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 5), ("b", 2, 1)]
     assert [tuple(r) for r in table.read(upto_batch=1, where=F.col("hour") == 1).collect()] == [("a", 1, 1)]
     assert table.read().columns == ["k", "hour", "v"]
+
+
+def test_alert_table_create_replay_and_empty_batch(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    rows = lambda *r: spark.createDataFrame([(i, dt.datetime(2026, 3, d)) for i, d in r], store.ALERT_SCHEMA)
+    days = lambda df: {r["transaction_id"]: r["alert_timestamp"].day for r in df.collect()}
+    stored, new = rows(("a", 5), ("b", 5)), rows(("b", 4), ("c", 4))
+    for _ in range(2):
+        assert days(store.write_alerts(stored, new, path)) == {"a": 5, "b": 4, "c": 4}
+    assert days(store.write_alerts(stored, rows(), path, 2)) == {"a": 5, "b": 4, "c": 4}

@@ -128,7 +128,7 @@ def load_frozen_models(centres: DataFrame, settings: Settings = DEFAULTS) -> dic
 
 
 def load_model(centres: DataFrame, name: str, settings: Settings = DEFAULTS) -> FrozenModel:
-    models = load_frozen_models(centres, settings)
+    models = load_frozen_models(centres.where(F.col("model_name") == name), settings)
     if name not in models:
         raise KeyError(f"no model named {name!r} in the centres table")
     return models[name]

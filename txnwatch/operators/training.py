@@ -116,20 +116,18 @@ def cluster_shares(assigned: DataFrame, cluster_col: str = "cluster", weight: st
 def weighted_scales(rows: DataFrame, weight: str, cols=FEATURE_COLUMNS) -> tuple:
     """Sample standard deviations of ``cols`` where each row stands for ``weight`` rows (None if fewer than 2)."""
     w = F.col(weight).cast("double")
-    sums = rows.agg(
+    first = rows.agg(
         F.sum(w).alias("n"),
-        *[F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
-        *[F.sum(w * F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(cols)],
+        *[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"mean{i}") for i, c in enumerate(cols)],
+        *[(F.min(c) == F.max(c)).alias(f"constant{i}") for i, c in enumerate(cols)],
     ).first()
-    n = sums["n"] or 0.0
+    n = first["n"] or 0.0
     if n < 2:
         return tuple(None for _ in cols)
-    out = []
-    for i in range(len(cols)):
-        mean = sums[f"s{i}"] / n
-        var = max((sums[f"q{i}"] - n * mean * mean) / (n - 1), 0.0)
-        out.append(math.sqrt(var))
-    return tuple(out)
+    # Squares of differences from the mean: a difference of large sums of squares would leave rounding noise.
+    gaps = [F.col(c) - F.lit(first[f"mean{i}"]) for i, c in enumerate(cols)]
+    squares = rows.agg(*[F.sum(w * gap * gap) for gap in gaps]).first()
+    return tuple(0.0 if first[f"constant{i}"] else math.sqrt(q / (n - 1)) for i, q in enumerate(squares))
 
 
 def silhouette(points: DataFrame, vector_cols: list[str], cluster_col: str = "cluster", weight: str | None = None) -> DataFrame:

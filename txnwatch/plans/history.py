@@ -132,9 +132,10 @@ def refine_centres_lloyd(
     model = frozen_model(spark, folder, settings)
     windows = W.window_features(history_transactions(spark, folder), settings.training_window)
     windows = windows.filter(F.col(W.AMOUNT).isNotNull()).select(*T.FEATURE_COLUMNS).checkpoint(eager=True)
-    sds = T.weighted_scales(windows, W.COUNT)
+    # A feature without spread is 0 in every point, and so in every centre.
+    sds = [sd or 0.0 for sd in T.weighted_scales(windows, W.COUNT)]
     points = windows.select(F.col(W.COUNT).alias("_weight"), *T.scaled_columns(sds))
-    start = [tuple(c / s for c, s in zip(centre, sds)) for centre in model.centres]
+    start = [tuple(c / s if s else 0.0 for c, s in zip(centre, sds)) for centre in model.centres]
     result = T.lloyd(points, ["_s0", "_s1", "_s2"], start, max_iter, tol, weight="_weight")
     out = [
         (int(cluster), *(x * s for x, s in zip(centre, sds)), int(n), int(result.iterations))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from txnwatch.functions.eventtime import clock_literal, failure_flag, format_event_time, latency_seconds
 from txnwatch.functions.money import CENTS, to_cents
@@ -13,12 +14,14 @@ from txnwatch.plans.common import deduplicated, frozen_model, valid_messages
 from txnwatch.operators.publish import encode_messages
 from txnwatch.plans.history import CANONICAL_STATUSES, CANONICAL_TYPES
 from txnwatch.plans.topic import fraud_alerts_batch
+from txnwatch.session import new_run_dir
 from txnwatch.settings import DEFAULTS, Settings
 from txnwatch.sources import tables
-from txnwatch.sources.keyed_table import merge_latest
+from txnwatch.sources.keyed_table import KeyedTable
 
 # Event-time span the archive is expected to cover: [start, end).
 ARCHIVE_SPAN = ("2026-03-02 00:00:00", "2026-03-06 00:00:00")
+ALERT_SCHEMA = StructType([StructField("transaction_id", StringType()), StructField("alert_timestamp", TimestampType())])
 NON_KEY_FIELDS = tuple(f for f in tables.RECORD_FIELDS if f != "transaction_id")
 
 
@@ -194,10 +197,23 @@ def orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return al.join(known, "transaction_id", "left_anti")
 
 
-def upsert_fraud_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The alert table after merging this run's alerts: new alert times win."""
+def write_alerts(stored: DataFrame, new: DataFrame, path: str, batch_id: int = 1) -> DataFrame:
+    """Upsert ``new`` alerts into the keyed alert table at ``path`` and return the table.
+
+    An absent table is created from the ``stored`` alerts.  Writing the same batch again changes nothing; later
+    batches need higher numbers.  Without new alerts nothing is written.
+    """
+    table = KeyedTable(stored.sparkSession, path, "transaction_id", ALERT_SCHEMA)
+    if table.log().isEmpty():
+        table.create_if_absent().compact_from(stored, 0)
+    table.upsert(new, batch_id)
+    return table.read()
+
+
+def upsert_fraud_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, path: str | None = None) -> DataFrame:
+    """Write this run's alerts to the alert table (at ``path``, else a new one) and return it: new alert times win."""
     new = fraud_alerts_batch(spark, folder, settings)
-    return merge_latest(tables.alerts(spark, folder), new, "transaction_id")
+    return write_alerts(tables.alerts(spark, folder), new, path or new_run_dir(spark, "alerts"))
 
 
 def archive_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +235,10 @@ def archive_transactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def backfill_alerts_from_archive(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the archive in batch and merge its alerts into the alert table."""
+def backfill_alerts_from_archive(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, path: str | None = None
+) -> DataFrame:
+    """Score the archive in batch, write its alerts to the alert table (at ``path``, else a new one) and return it."""
     model = frozen_model(spark, folder, settings)
     verdicts = S.transaction_verdicts(
         archive_transactions(spark, folder), model, settings.scoring_window, settings.scoring_slide
@@ -230,4 +248,4 @@ def backfill_alerts_from_archive(spark: SparkSession, folder: str, settings: Set
         .select("transaction_id", clock_literal(settings.clock_micros).alias("alert_timestamp"))
         .dropDuplicates(["transaction_id"])
     )
-    return merge_latest(tables.alerts(spark, folder), new, "transaction_id")
+    return write_alerts(tables.alerts(spark, folder), new, path or new_run_dir(spark, "alerts"))
