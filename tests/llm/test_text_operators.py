@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from txnwatch.llm import host_rules, jaccard_join, language_id, line_dedup, packing, reply_trees, separator_scan, sharding, suffix_search, token_table
@@ -135,3 +136,15 @@ def test_reply_tree_takes_the_best_branch(spark):
     got = reply_trees.best_conversations(spark.createDataFrame(rows, "tree long, id long, parent long, role string, text string, score double"))
     found = {r.tree: reply_trees.parse_turns(r.conversation) for r in got.collect()}
     assert found == {1: [("user", "q"), ("assistant", "</turn>\n"), ("user", ""), ("assistant", "best")], None: [("", "<turn>")]}
+
+
+def test_group_search_joins_components_once():
+    copies = [(k, 40, [*range(39), 100 + k], k, k < 6) for k in range(12)]
+    names = ["set_id", "n", "tokens", "component", "is_query"]
+    links = jaccard_join.search_groups(pa.table(dict(zip(names, map(list, zip(*copies))))))
+    parts = {k: {k} for k in range(12)}
+    for a, b in links:
+        assert parts[a] is not parts[b]
+        parts[a] |= parts[b]
+        parts.update(dict.fromkeys(parts[a], parts[a]))
+    assert len(links) == 11 and parts[0] == set(range(12))

@@ -109,10 +109,10 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
 def search_groups(rows: pa.Table, percent: int = SIMILAR_PERCENT) -> list[tuple[int, int]]:
     """Links between the queries and the members of one group; ``rows`` has set_id, n, tokens, component, is_query.
 
-    Per query, one link with each component among the members is enough, and none with its own.
+    A link joins two components, which then count as one: there are never more links than components here.
     """
     is_query = rows.column("is_query").to_numpy()
-    ids, sizes, parts = (rows.column(c).to_numpy() for c in ("set_id", "n", "component"))
+    ids, sizes, parts = (rows.column(c).to_numpy().copy() for c in ("set_id", "n", "component"))
     tokens = [t.values.to_numpy() for t in rows.column("tokens").combine_chunks()] if len(rows) else []
     members = np.flatnonzero(~is_query)
     if not len(members):
@@ -132,9 +132,10 @@ def search_groups(rows: pa.Table, percent: int = SIMILAR_PERCENT) -> list[tuple[
         places = np.repeat(starts[at] - np.concatenate([[0], np.cumsum(counts)])[:-1], counts) + np.arange(counts.sum())
         overlap = np.bincount(owner[places], minlength=len(members))
         linked = 100 * overlap >= percent * (sizes[q] + sizes[members] - overlap)
-        linked &= parts[members] != parts[q]
-        for component in np.unique(parts[members][linked]):
-            links.append((int(ids[q]), int(ids[members[linked & (parts[members] == component)][0]])))
+        for m in members[linked]:
+            if parts[m] != parts[q]:
+                links.append((int(ids[q]), int(ids[m])))
+                parts[parts == parts[m]] = parts[q]
     return links
 
 
