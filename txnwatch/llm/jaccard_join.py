@@ -107,12 +107,13 @@ def _shared_tokens(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def search_groups(rows: pa.Table, percent: int = SIMILAR_PERCENT) -> list[tuple[int, int]]:
-    """Links between the queries and the members of one group; ``rows`` has set_id, n, tokens, component, is_query.
+    """Links between components, by the queries and members of one group; ``rows`` has n, tokens, component, is_query.
 
     A link joins two components, which then count as one: there are never more links than components here.
     """
     is_query = rows.column("is_query").to_numpy()
-    ids, sizes, parts = (rows.column(c).to_numpy().copy() for c in ("set_id", "n", "component"))
+    sizes, components = (rows.column(c).to_numpy() for c in ("n", "component"))
+    parts = components.copy()
     tokens = [t.values.to_numpy() for t in rows.column("tokens").combine_chunks()] if len(rows) else []
     members = np.flatnonzero(~is_query)
     if not len(members):
@@ -134,13 +135,13 @@ def search_groups(rows: pa.Table, percent: int = SIMILAR_PERCENT) -> list[tuple[
         linked = 100 * overlap >= percent * (sizes[q] + sizes[members] - overlap)
         for m in members[linked]:
             if parts[m] != parts[q]:
-                links.append((int(ids[q]), int(ids[m])))
+                links.append((int(components[q]), int(components[m])))
                 parts[parts == parts[m]] = parts[q]
     return links
 
 
 def _open_groups(sets: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that ``queries`` (set_id, group_id, chunk) find in the groups of ``sets`` (.., component, group_id, chunk)."""
+    """Links (a, b) between components that ``queries`` (set_id, group_id, chunk) find in the groups of ``sets`` (.., component, group_id, chunk)."""
     counts = queries.groupBy("group_id", "chunk").agg(F.count(F.lit(1)).alias("n_queries"))
     portions = counts.select("group_id", "chunk", F.ceil(F.col("n_queries") / QUERIES_AT_ONCE).alias("portions"))
     asking = queries.join(portions, ["group_id", "chunk"]).withColumn("portion", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("portions")))
@@ -174,6 +175,30 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _ask_other_groups(members: DataFrame, postings: DataFrame, links: DataFrame, percent: int, best_only: bool) -> DataFrame:
+    """``links`` and those found between the components they form.
+
+    The matrix of n-grams and groups gives the groups with a member in another component; the smaller component asks,
+    all of these groups or only the one with the largest component.
+    """
+    labels = connected_components(links).withColumnRenamed("node", "set_id")
+    labelled = stage_and_free(members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
+    weights = labelled.groupBy("component").agg(F.struct(F.count(F.lit(1)).alias("size"), F.col("component").alias("id")).alias("weight"))
+    weighed = labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component")
+    matrix = postings.select("token", "set_id").join(weighed, "set_id").groupBy("token", "group_id", "chunk").agg(
+        F.min("weight").alias("lightest"), F.max("weight").alias("heaviest")
+    )
+    matrix = stage_and_free(matrix, "matrix")
+    own = ["own_group", "own_chunk"]
+    pairs = matrix.select("token", "lightest", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1])).join(matrix.drop("lightest"), "token")
+    pairs = pairs.where("lightest < heaviest").groupBy(*own, "group_id", "chunk").agg(F.max("heaviest").alias("heaviest"))
+    asking = weighed.select("set_id", "weight", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1])).join(pairs, own).where("weight < heaviest")
+    if best_only:
+        asking = asking.groupBy("set_id").agg(F.max(F.struct("heaviest", "group_id", "chunk")).alias("best")).select("set_id", "best.*")
+    asking = stage_and_free(asking.select("set_id", "group_id", "chunk"), "queries")
+    return stage_and_free(links.unionAll(_open_groups(labelled, asking, percent).distinct()), "links")
+
+
 def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(node, component) of all linked sets among ``sets`` (set_id, n, tokens rarest first)."""
     first = F.slice("tokens", F.lit(1), (F.size("tokens") - least_overlap(F.col("n"), percent) + 1).cast("int"))
@@ -191,23 +216,9 @@ def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     # The leader of each group is compared with all of it, which connects most copies of one text at linear cost.
     leading = members.select(F.col("group_id").alias("set_id"), "group_id", "chunk").distinct()
     links = stage_and_free(_open_groups(members.withColumn("component", F.col("set_id")), leading, percent), "links")
-    labels = connected_components(links).withColumnRenamed("node", "set_id")
-
-    # The rest: the matrix gives the groups with a member in another component; the smaller component asks.
-    labelled = stage_and_free(members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
-    weights = labelled.groupBy("component").agg(F.struct(F.count(F.lit(1)).alias("size"), F.col("component").alias("id")).alias("weight"))
-    weighed = labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component")
-    matrix = postings.select("token", "set_id").join(weighed, "set_id").groupBy("token", "group_id", "chunk").agg(
-        F.min("weight").alias("lightest"), F.max("weight").alias("heaviest")
-    )
-    matrix = stage_and_free(matrix, "matrix")
-    own = ["own_group", "own_chunk"]
-    pairs = matrix.select("token", "lightest", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1])).join(matrix.drop("lightest"), "token")
-    pairs = pairs.where("lightest < heaviest").groupBy(*own, "group_id", "chunk").agg(F.max("heaviest").alias("heaviest"))
-    members = weighed.select("set_id", "weight", F.col("group_id").alias(own[0]), F.col("chunk").alias(own[1]))
-    asking = members.join(pairs, own).where("weight < heaviest").select("set_id", "group_id", "chunk")
-    more = stage_and_free(_open_groups(labelled, stage_and_free(asking, "queries"), percent), "links")
-    return connected_components(links.unionAll(more))
+    # Then every document asks the most promising group only, so that few are left apart when all groups are asked.
+    links = _ask_other_groups(members, postings, links, percent, best_only=True)
+    return connected_components(_ask_other_groups(members, postings, links, percent, best_only=False))
 
 
 def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
