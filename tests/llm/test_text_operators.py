@@ -6,11 +6,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from txnwatch.llm import host_rules, jaccard_join, language_id, line_dedup, packing, reply_trees, separator_scan, sharding, suffix_search, token_table
 from txnwatch.llm.tokenizing import default_tokenizer, encoder
+from txnwatch.llm.words import mix
 
 WORDS = [f"w{k}" for k in range(60)]
 PASSAGE = " ".join(WORDS[10:24])
@@ -148,3 +150,14 @@ def test_group_search_joins_components_once():
         parts[a] |= parts[b]
         parts.update(dict.fromkeys(parts[a], parts[a]))
     assert len(links) == 11 and parts[0] == set(range(12))
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    ids = mix(np.arange(200, dtype=np.uint64)).view(np.int64).tolist()
+    pairs = [(k, k + 1) for k in range(100, 130)] + [(7, k) for k in range(8, 40)] + [(50, 50), (61, 60), (60, 61)]
+    found = jaccard_join.connected_components(spark.createDataFrame([(ids[a], ids[b]) for a, b in pairs], "a long, b long"))
+    groups = defaultdict(set)
+    for r in found.collect():
+        groups[r.component].add(ids.index(r.node))
+    assert sorted(map(sorted, groups.values())) == [[*range(7, 40)], [60, 61], [*range(100, 131)]]
+    assert jaccard_join.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0

@@ -158,31 +158,39 @@ def _open_groups(sets: DataFrame, queries: DataFrame, percent: int) -> DataFrame
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
+    """(node, component) for every node of ``links`` (a, b); equal components are connected.
 
-    Every round takes the smallest label among the neighbours and then the label of that label, so long chains shrink
-    by halves.
+    Every round merges each node into its smallest neighbour and goes on with the links between merged nodes only.  Nodes are hashes, so
+    their order is random and each round removes a good share of them, in long chains too: all rounds together cost a few times the first.
     """
-    both = stage_and_free(links.unionAll(links.select("b", "a")).distinct(), "links")
-    labels = stage_and_free(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        above = lower.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        changed = stage_and_free(lower.join(above, "component").select("node", F.least("next", "component").alias("component"), (F.least("next", "component") != F.col("old")).alias("moved")), "labels")
-        labels = changed.drop("moved")
-        if not changed.where("moved").take(1):
-            return labels
-
-
-def _ask_other_groups(members: DataFrame, postings: DataFrame, links: DataFrame, percent: int, best_only: bool) -> DataFrame:
-    """``links`` and those found between the components they form.
+    links = stage_and_free(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    merges = []
+    while links.take(1):
+        both = links.unionAll(links.select("b", "a"))
+        merges.append(stage_and_free(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "merges"))
+        for end in ("b", "a"):
+            into = merges[-1].select(F.col("node").alias(end), F.col("component").alias("into"))
+            links = links.join(into, end).drop(end).withColumnRenamed("into", end)
+        links = stage_and_free(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    components = merges.pop() if merges else links.toDF("node", "component")
+    while merges:
+        components = stage_and_free(_follow(merges.pop(), components), "labels")
+    return components
+
+
+def _follow(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """``labels`` with each component replaced by the one that ``merged`` (node, component) puts it in, if any."""
+    into = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return labels.join(into, "component", "left").withColumn("component", F.coalesce("into", "component")).select(*labels.columns)
+
+
+def _ask_other_groups(members: DataFrame, postings: DataFrame, labels: DataFrame, percent: int, best_only: bool) -> DataFrame:
+    """``labels`` (set_id, component) of all members after joining components that turn out to be linked.
 
     The matrix of n-grams and groups gives the groups with a member in another component; the smaller component asks,
     all of these groups or only the one with the largest component.
     """
-    labels = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = stage_and_free(members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "groups")
+    labelled = stage_and_free(members.join(labels, "set_id"), "groups")
     weights = labelled.groupBy("component").agg(F.struct(F.count(F.lit(1)).alias("size"), F.col("component").alias("id")).alias("weight"))
     weighed = labelled.select("set_id", "component", "group_id", "chunk").join(weights, "component")
     matrix = postings.select("token", "set_id").join(weighed, "set_id").groupBy("token", "group_id", "chunk").agg(
@@ -196,11 +204,11 @@ def _ask_other_groups(members: DataFrame, postings: DataFrame, links: DataFrame,
     if best_only:
         asking = asking.groupBy("set_id").agg(F.max(F.struct("heaviest", "group_id", "chunk")).alias("best")).select("set_id", "best.*")
     asking = stage_and_free(asking.select("set_id", "group_id", "chunk"), "queries")
-    return stage_and_free(links.unionAll(_open_groups(labelled, asking, percent).distinct()), "links")
+    return _follow(labelled.select("set_id", "component"), connected_components(_open_groups(labelled, asking, percent)))
 
 
 def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(node, component) of all linked sets among ``sets`` (set_id, n, tokens rarest first)."""
+    """(set_id, component) of all sets that may be linked among ``sets`` (set_id, n, tokens rarest first)."""
     first = F.slice("tokens", F.lit(1), (F.size("tokens") - least_overlap(F.col("n"), percent) + 1).cast("int"))
     postings = stage_and_free(sets.select("set_id", F.explode(first).alias("token")), "postings")
     # Many n-grams of a passage are in exactly the same sets; one of them stands for all.
@@ -215,10 +223,11 @@ def link_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
 
     # The leader of each group is compared with all of it, which connects most copies of one text at linear cost.
     leading = members.select(F.col("group_id").alias("set_id"), "group_id", "chunk").distinct()
-    links = stage_and_free(_open_groups(members.withColumn("component", F.col("set_id")), leading, percent), "links")
+    links = _open_groups(members.withColumn("component", F.col("set_id")), leading, percent)
+    labels = _follow(members.select("set_id", F.col("set_id").alias("component")), connected_components(links))
     # Then every document asks the most promising group only, so that few are left apart when all groups are asked.
-    links = _ask_other_groups(members, postings, links, percent, best_only=True)
-    return connected_components(_ask_other_groups(members, postings, links, percent, best_only=False))
+    labels = _ask_other_groups(members, postings, labels, percent, best_only=True)
+    return _ask_other_groups(members, postings, labels, percent, best_only=False)
 
 
 def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -235,7 +244,7 @@ def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     sets = _whole_sets(texts.join(wanted, "text_hash", "left_semi")).dropDuplicates(["set_id"])
     labels = link_sets(stage_and_free(_shared_tokens(stage_and_free(sets, "sets"), percent), "shared-sets"), percent)
     lowest = prints.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
-    lowest = stage_and_free(lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "components")
+    lowest = stage_and_free(lowest.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "components")
     whole = lowest.groupBy("component").agg(F.min("lowest").alias("component_id"))
     by_set = lowest.join(whole, "component").select("set_id", "component_id")
     alone = prints.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
