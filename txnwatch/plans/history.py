@@ -157,8 +157,11 @@ def refine_centres_lloyd(
 def train_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, path: str | None = None):
     """Fit the scaler and two-cluster k-means on the extract and save them with the fraud cluster.
 
+    An extract with more faulty rows than ``settings.issue_limits`` allow raises an error instead.
     Returns (trained model, checkpointed feature rows, save path).
     """
+    if settings.issue_limits:
+        check_history_thresholds(validate_history_rows(spark, folder), settings.issue_limits)
     ensure_checkpoint_dir(spark)
     rows = _feature_rows(spark, folder, settings).checkpoint(eager=True)
     trained = T.train(rows)

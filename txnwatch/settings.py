@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 # The clock injected into alert and metrics rows when a run must be repeatable.
@@ -29,6 +29,9 @@ class Settings:
     # Upper bound on the rows of a frozen-model table that may be read into
     # the driver to build scoring expressions (k rows per model).
     max_model_rows: int = 10_000
+    # Most rows of the training extract that may show each data-quality issue
+    # (names as in the extract's validation report); training stops beyond it.
+    issue_limits: dict[str, int] = field(default_factory=dict, hash=False)
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)
