@@ -221,6 +221,37 @@ def receiver_exposure(spark: SparkSession, folder: str, settings: Settings = DEF
     ).select("rank", "receiver_account", "flagged", "flagged_amount", "distinct_senders")
 
 
+def alert_incidents(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, gap_seconds: int = 60) -> DataFrame:
+    """Flagged transactions of one sender, each at most ``gap_seconds`` after the one before, as one incident.
+
+    Transactions within one slot of ``gap_seconds`` always belong together, so
+    only one row per sender and slot is put in order.
+    """
+    gap = gap_seconds * 1_000_000
+    slot = F.floor(F.unix_micros("transaction_timestamp") / gap)
+    flagged = _verdicts(spark, folder, settings).filter("is_fraud")
+    parts = flagged.groupBy("sender_account", slot.alias("slot"), "receiver_account").agg(
+        F.min("transaction_timestamp").alias("first_event"),
+        F.max("transaction_timestamp").alias("last_event"),
+        F.count(F.lit(1)).alias("transactions"),
+        sum_cents(F.col("transaction_amount")).alias("total_amount"),
+    )
+    parts = stage(spark, parts, "flagged-slots")
+    in_order = Window.partitionBy("sender_account").orderBy("slot")
+    slots = parts.groupBy("sender_account", "slot").agg(F.min("first_event").alias("first"), F.max("last_event").alias("last"))
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    slots = slots.withColumn("opens", F.coalesce(pause > gap, F.lit(True)).cast("long"))
+    slots = slots.select("sender_account", "slot", F.sum("opens").over(in_order).alias("incident"))
+    incidents = parts.join(slots, ["sender_account", "slot"]).groupBy("sender_account", "incident")
+    return incidents.agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.sum("transactions").alias("transactions"),
+        F.count_distinct("receiver_account").alias("receivers"),
+        F.sum("total_amount").cast(CENTS).alias("total_amount"),
+    ).drop("incident")
+
+
 def fraud_by_transaction_type(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag rate and value per transaction type as stored."""
     verdicts = _verdicts(spark, folder, settings)
