@@ -24,9 +24,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines of ten documents or more stay in the first one only; documents that lose all their text go."""
+    """Lines of ten different texts or more stay in the first one only; documents that lose all their text go.
+
+    Copies of a text count once: lines that only they share are left for the search for near duplicates to compare.
+    """
     lost = free_name(docs, "n_dropped")
-    clean = drop_repeated_lines(docs, keep_first=True)
+    clean = drop_repeated_lines(docs, keep_first=True, once_per_text=True)
     return clean.where((F.col(lost) == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from txnwatch.llm import host_rules, jaccard_join, language_id, line_dedup, packing, reply_trees, separator_scan, sharding, suffix_search, token_table
 from txnwatch.llm.tokenizing import default_tokenizer, encoder
 from txnwatch.llm.words import mix
@@ -60,6 +61,23 @@ def left_of_null(keep_first: bool) -> str:
     return "shared line" if keep_first else ""
 
 
+def test_copies_reach_the_near_duplicate_search_whole(spark):
+    lines = [" ".join(f"line{k}word{n}" for n in range(8)) for k in range(10)]
+    whole, edited = "\n".join(lines), "\n".join([*lines[:-1], "another ending"])
+    docs = spark.createDataFrame([*((k, whole) for k in range(12)), (12, edited), (13, edited)], "doc_id long, text string")
+    clean = corpus_pipeline.line_dedup(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in clean.collect()} == {(r.doc_id, r.text) for r in docs.collect()}
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, clean, "").collect()] == [0]
+
+
+def test_repeated_lines_counted_once_per_text(spark):
+    rows = [(1, "shared\na"), (2, "shared\na"), (3, "shared\nb"), (4, "shared\nb"), (5, "shared\nc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = line_dedup.drop_repeated_lines(docs, min_documents=3, keep_first=True, once_per_text=True)
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: "shared\na", 2: "a", 3: "b", 4: "b", 5: "c"}
+    assert line_dedup.drop_repeated_lines(docs, min_documents=4, once_per_text=True).where("n_dropped > 0").count() == 0
+
+
 def test_contamination(docs, none, spark):
     benchmark = spark.createDataFrame([("a", PASSAGE), ("b", PASSAGE), ("c", None), (None, "one, two"), ("e", "")], "item_id string, text string")
     found = {r.doc_id: r.found for r in suffix_search.find_contamination(docs, benchmark, "found").collect()}

@@ -12,7 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,16 +100,17 @@ def repeat_filter(docs: DataFrame, bits: int) -> np.ndarray:
     return whole
 
 
-def _suspects(docs: DataFrame, row: str, bits: int) -> DataFrame:
-    """(row, doc_id, line) for every document and key, as a digest, that the twice-seen filter has."""
+def _suspects(docs: DataFrame, columns: dict[str, Column], bits: int) -> DataFrame:
+    """``columns`` (of type long) and line for every document and key, as a digest, that the twice-seen filter has."""
     spark = docs.sparkSession
     seen_twice = spark.sparkContext.broadcast(repeat_filter(docs, bits))
+    names = [*columns]
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = seen_twice.value
         for batch in batches:
             numbers, found = [], []
-            for k, text in enumerate(batch.column(2)):
+            for k, text in enumerate(batch.column("text")):
                 digests = [digest(key) for key in {*line_keys(text.as_py())} if key]
                 places = _bit_places(digests, bits)
                 hit = ((filled[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=1)
@@ -117,28 +118,34 @@ def _suspects(docs: DataFrame, row: str, bits: int) -> DataFrame:
                 numbers += [k] * len(own)
                 found += own
             at = pa.array(numbers, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(found, pa.binary())], ["row", "doc_id", "line"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(at) for c in names), pa.array(found, pa.binary())], [*names, "line"])
 
-    rows = docs.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stage(spark, rows.mapInArrow(test, "row long, doc_id long, line binary"), "suspected-lines")
+    rows = docs.select(*(c.alias(name) for name, c in columns.items()), "text")
+    return stage(spark, rows.mapInArrow(test, ", ".join(f"{c} long" for c in names) + ", line binary"), "suspected-lines")
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False, once_per_text: bool = False
+) -> DataFrame:
     """``docs`` (with doc_id and text) without lines whose key ``min_documents`` rows or more contain.
 
     With ``keep_first``, the document with the smallest doc_id among those keeps such lines.  The other lines stay as they are.
     Empty and white-space lines have no key and always stay.  Null and empty texts are one empty line and come
-    back as they were.  Repeated rows count one by one.  Columns ``n_lines`` and ``n_dropped``
-    follow those of ``docs``, under longer names if these are taken.
+    back as they were.  Repeated rows count one by one, or with ``once_per_text`` all rows of equal text as one.
+    Columns ``n_lines`` and ``n_dropped`` follow those of ``docs``, under longer names if these are taken.
     """
     row, drop, n_lines, n_dropped = (free_name(docs, n) for n in ("row_hash", "drop_lines", "n_lines", "n_dropped"))
     names = docs.columns
     rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     lines = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 0
     bits = min(max(1 << (16 * lines - 1).bit_length() if lines else 0, LEAST_BITS), MOST_BITS)
-    suspects = _suspects(rows, row, bits)
+    columns = {"row": F.col(row), "doc_id": F.col("doc_id").cast("long")}
+    if once_per_text:
+        columns["text_hash"] = F.xxhash64("text")
+    suspects = _suspects(rows, columns, bits)
     place = F.struct("doc_id", "row")
-    repeated = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where(F.col("n") >= min_documents)
+    n = F.count_distinct("text_hash") if once_per_text else F.count(F.lit(1))
+    repeated = suspects.groupBy("line").agg(n.alias("n"), F.min(place).alias("first")).where(F.col("n") >= min_documents)
     dropped = suspects.join(repeated, "line")
     if keep_first:
         dropped = dropped.where(~place.eqNullSafe(F.col("first")))
