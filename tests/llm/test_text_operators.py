@@ -140,6 +140,20 @@ def test_languages_and_rules(docs, none):
     assert host_rules.keep_good_documents(none).count() == 0
 
 
+def made_up_language(k: int, rows: int) -> list[tuple[str, str]]:
+    """(text, lang) in an invented language with words of its own."""
+    words = ["".join(chr(97 + (k * 31 + n * n * 7 + j * (k + n + 3)) % 26) for j in range(6)) for n in range(12)]
+    return [(" ".join(words * 2), f"x{k:03}")] * rows
+
+
+def test_rare_language_among_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 20)
+    rows = made_up_language(1, 4000) + made_up_language(2, 3)
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    filters = language_id.learn_languages(labelled)
+    assert filters.predict(pa.array([rows[0][0], rows[-1][0]]))[0] == ["x001", "x002"]
+
+
 def test_slots_keep_their_records_when_growing():
     sizes = [(k * 37) % 101 + 1 for k in range(4096)]
     eight = sharding.rebalance([k % 8 for k in range(4096)], sizes, 8)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnwatch.llm.frames import read
 from txnwatch.llm.words import blocks, mix, text_bytes
 
-#: Documents that the n-grams are learned from, about; chosen by a hash of their id.
+#: Documents that the n-grams of each language are learned from, about; chosen by a hash of their id.  Languages with fewer use all.
 TRAINING_DOCUMENTS = 20_000
 #: N-grams per language in the filter; the most frequent ones.
 NGRAMS_PER_LANGUAGE = 50_000
@@ -90,14 +90,15 @@ class LanguageFilters:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
-    """Filters from ``labelled`` (doc_id, text, lang); about ``TRAINING_DOCUMENTS`` of its rows are read.
+    """Filters from ``labelled`` (doc_id, text, lang); about ``TRAINING_DOCUMENTS`` rows of each lang teach it.
 
     An n-gram belongs to each language where it is common enough, so that a few wrong labels do no harm.
     Rows without text or lang teach nothing.
     """
-    labelled = labelled.where("text is not null and lang is not null and doc_id is not null")
-    rows = labelled.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * TRAINING_DOCUMENTS / max(rows, 1)
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null and doc_id is not null")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))  # one row per language
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(float(TRAINING_DOCUMENTS << 40)) / F.col("rows")
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, size=1 << 23):
@@ -109,7 +110,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
             codes = pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64))
             yield pa.RecordBatch.from_arrays([names, codes, pa.array(counts, pa.int64())], ["lang", "code", "n"])
 
-    counted = labelled.where(share).select("lang", "text").mapInArrow(count, "lang string, code long, n long")
+    counted = sample.select("lang", "text").mapInArrow(count, "lang string, code long, n long")
     ngrams = counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     ngrams = ngrams.withColumn("rate", rate)
