@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -142,7 +143,8 @@ def test_languages_and_rules(docs, none):
 
 def made_up_language(k: int, rows: int) -> list[tuple[str, str]]:
     """(text, lang) in an invented language with words of its own."""
-    words = ["".join(chr(97 + (k * 31 + n * n * 7 + j * (k + n + 3)) % 26) for j in range(6)) for n in range(12)]
+    letters = random.Random(k)
+    words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
     return [(" ".join(words * 2), f"x{k:03}")] * rows
 
 
@@ -154,6 +156,12 @@ def test_rare_language_among_many_documents(spark, monkeypatch):
     assert filters.predict(pa.array([rows[0][0], rows[-1][0]]))[0] == ["x001", "x002"]
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rows = [row for k in range(130) for row in made_up_language(k, 2)]
+    filters = language_id.learn_languages(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string"))
+    assert filters.predict(pa.array([text for text, _ in rows]))[0] == [lang for _, lang in rows]
+
+
 def test_slots_keep_their_records_when_growing():
     sizes = [(k * 37) % 101 + 1 for k in range(4096)]
     eight = sharding.rebalance([k % 8 for k in range(4096)], sizes, 8)

@@ -6,7 +6,7 @@ language that has it.  A text's hits are counted per language and corrected for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,21 +50,29 @@ def _places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks`` has bit k at a place when language k has an n-gram there."""
+    """Bit k % 64 at a place of ``masks[k // 64]`` is set when language k has an n-gram there.
+
+    Every 64 languages take 8 MB.  ``by_chance`` is the share of foreign n-grams that each language seems to have.
+    """
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
+    by_chance: list[float]
 
     @classmethod
-    def build(cls, ngrams: list[tuple[str, int]]) -> LanguageFilters:
-        languages = sorted({lang for lang, _ in ngrams})
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit the masks")
-        masks = np.zeros(FILTER_PLACES, np.uint64)
-        for k, lang in enumerate(languages):
-            for places in _places(np.array([code for own, code in ngrams if own == lang], np.uint32)):
-                masks[places] |= np.uint64(1 << k)
-        return cls(languages, masks)
+    def build(cls, ngrams: Iterable[tuple[str, list[int]]]) -> LanguageFilters:
+        """Filters from each language and the codes of its n-grams."""
+        filters = cls([], [], [])
+        for k, (lang, codes) in enumerate(ngrams):
+            if k % 64 == 0:
+                filters.masks.append(np.zeros(FILTER_PLACES, np.uint64))
+            own = np.zeros(FILTER_PLACES, bool)
+            for places in _places(np.array(codes, np.uint32)):
+                own[places] = True
+            filters.masks[-1][own] |= np.uint64(1 << k % 64)
+            filters.languages.append(lang)
+            filters.by_chance.append(np.mean(own) ** 2)
+        return filters
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; ``und`` and 0 without any letter or any learned language."""
@@ -76,12 +84,12 @@ class LanguageFilters:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         text, codes = text_ngrams(texts)
         first, second = _places(codes)
-        found = self.masks[first] & self.masks[second]
         total = np.maximum(np.bincount(text, minlength=len(texts)), 1)
         shares = np.zeros((len(self.languages), len(texts)))
-        for k in range(len(self.languages)):
-            bit = np.uint64(1 << k)
-            by_chance = np.mean(self.masks & bit > 0) ** 2
+        for k, by_chance in enumerate(self.by_chance):
+            if k % 64 == 0:
+                found = self.masks[k // 64][first] & self.masks[k // 64][second]
+            bit = np.uint64(1 << k % 64)
             hits = np.bincount(text[found & bit > 0], minlength=len(texts)) / total
             shares[k] = np.clip((hits - by_chance) / (1 - by_chance), 0, 1)
         best, scores = shares.argmax(axis=0), shares.max(axis=0) / np.maximum(shares.sum(axis=0), 1e-9)
@@ -118,7 +126,8 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     ranked = ngrams.where(F.col("n") > 1).withColumn("most", anywhere).where(F.col("rate") >= LEAST_SHARE * F.col("most"))
     by_rate = Window.partitionBy("lang").orderBy(F.desc("rate"), "code")
     chosen = ranked.withColumn("rank", F.row_number().over(by_rate)).where(F.col("rank") <= NGRAMS_PER_LANGUAGE)
-    return LanguageFilters.build([(r.lang, r.code) for r in chosen.select("lang", "code").collect()])
+    by_language = chosen.groupBy("lang").agg(F.collect_list("code").alias("codes")).orderBy("lang")
+    return LanguageFilters.build((r.lang, r.codes) for r in by_language.toLocalIterator())
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, keep: list[str]) -> DataFrame:
