@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.frames import read
 from txnwatch.llm.tokenizing import default_tokenizer, encoder
+from txnwatch.llm.words import blocks
 from txnwatch.session import stage
 
 SEQUENCE_TOKENS = 2048
@@ -37,15 +38,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for part in blocks(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + end
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+            ids, offsets = encoder(tokenizer).encode_texts(part.column("text"), end_id)
+            ids = ids.astype("<u4", copy=False)
+            for doc_id, first, end in zip(part.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):
+                cuts = [0, *range((end - first - 1) % capacity + 1, end - first + 1, capacity)]
                 rows += [
-                    (doc_id, k, a, b - a, zlib.crc32(memoryview(ids)[4 * a : 4 * b]))
+                    (doc_id, k, a, b - a, zlib.crc32(ids[first + a : first + b]))
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
                 ]
             columns = zip(*rows) if rows else [[]] * 5

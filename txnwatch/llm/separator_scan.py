@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.frames import read
 from txnwatch.llm.tokenizing import default_tokenizer, encoder
+from txnwatch.llm.words import blocks
 from txnwatch.session import new_run_dir, stage
 
 #: The tokenizer's end-of-text id; texts are encoded so that it never comes from their own characters.
@@ -30,11 +31,10 @@ def write_flat_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer, added_tokens_as_text=True).encode
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                ids = [np.frombuffer(ids_of(t.as_py()), "<u4").astype("<u2").tobytes() for t in batch.column(0).slice(at, 512)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+        for part in blocks(batches):
+            ids, offsets = encoder(tokenizer, added_tokens_as_text=True).encode_texts(part.column("text"))
+            buffers = [None, pa.py_buffer((2 * offsets).astype("<i4")), pa.py_buffer(ids.astype("<u2"))]
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(part), buffers)], ["ids"])
 
     ids = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(encode, "ids binary")
     end = end_id.to_bytes(2, "little").decode("latin-1")

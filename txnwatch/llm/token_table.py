@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.frames import read
 from txnwatch.llm.tokenizing import default_tokenizer, encoder
+from txnwatch.llm.words import blocks
 from txnwatch.session import new_run_dir, stage
 
 END_ID = 0
@@ -32,15 +33,10 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                ids = [encode_text(t.as_py()) + end for t in part.column(1)]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "token_ids"])
+        for part in blocks(batches):
+            ids, offsets = encoder(tokenizer).encode_texts(part.column("text"), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("<i4")))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "token_ids"])
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

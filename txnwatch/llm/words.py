@@ -30,14 +30,34 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; tables of up to two blocks are kept, longer ones made anew."""
     table = _powers[int(base)]
     if len(table) < n:
-        table = np.full(n + n // 4, base, np.uint64)
+        table = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
         table[0] = 1
-        _powers[int(base)] = table = np.cumprod(table, dtype=np.uint64)
+        table = np.cumprod(table, dtype=np.uint64)
+        if len(table) == 2 * BLOCK_BYTES:
+            _powers[int(base)] = table
     return table[:n]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Hash of each byte range of ``data``; ranges are in order and don't overlap.
+
+    Ranges are taken a block at a time, so that the running sums stay short however long a text is.
+    """
+    hashes = np.empty(len(start), np.uint64)
+    block = start // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(start)] if len(start) else []
+    for a, b in zip(cuts, cuts[1:]):
+        low, high = start[a], end[b - 1]
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(code[data[low:high]] * _power_table(_BASE, high - low), out=sums[1:])
+        begin = start[a:b] - low
+        hashes[a:b] = mix((sums[end[a:b] - low] - sums[begin]) * _power_table(_BASE_INVERSE, high - low + 1)[begin])
+    return hashes
+
+
 class Alphabet:
     """Which bytes belong to words, and whether A-Z count as a-z."""
 
@@ -98,9 +118,7 @@ def words_of(texts: pa.Array, alphabet: Alphabet) -> Words:
     begins[offsets] |= inside[1:][offsets]  # a word never runs from one text into the next
     ends[offsets] |= inside[:-1][offsets]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(alphabet.code[data] * _power_table(_BASE, n), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, n + 1)[start])
+    hashes = span_hashes(data, start, end, alphabet.code)
     first = np.searchsorted(start, offsets)
     return Words(data, offsets, np.repeat(np.arange(len(texts)), np.diff(first)), start, end, hashes, first)
 
