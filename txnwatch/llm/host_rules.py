@@ -129,7 +129,8 @@ def judge(counted: DataFrame, hosts: DataFrame, host: str, counts: str, kept: st
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` (with text and a host column) that pass, with the same columns."""
     counts, kept = free_name(docs, "rule_counts"), free_name(docs, "rule_verdict")
-    hosts = bad_hosts(with_rule_counts(docs, counts, [host]), host, counts)
+    # Written out first, so that Spark sees how small the list is and doesn't shuffle texts to meet it.
+    hosts = stage(docs.sparkSession, bad_hosts(with_rule_counts(docs, counts, [host]), host, counts), "bad-hosts")
     return judge(with_rule_counts(docs, counts, docs.columns), hosts, host, counts, kept).where(kept).select(*docs.columns)
 
 
