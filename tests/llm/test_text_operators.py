@@ -48,8 +48,10 @@ def test_jaccard_components(docs, none):
     assert {r.doc_id for r in jaccard_join.keep_one_of_each(docs).collect()} == {i for i, _ in ROWS} - {2, 6}
 
 
+@pytest.mark.parametrize("lines_sent", [line_dedup.LINES_SENT, 0])
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_lines(docs, none, keep_first):
+def test_repeated_lines(docs, none, keep_first, lines_sent, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_SENT", lines_sent)
     clean = line_dedup.drop_repeated_lines(docs, min_documents=3, keep_first=keep_first)
     left = {(r.doc_id, r.text) for r in clean.collect()}
     assert left == {(i, t) for i, t in ROWS if i not in (9, None)} | {(9, "own\n\n"), (None, left_of_null(keep_first))}
@@ -57,6 +59,28 @@ def test_repeated_lines(docs, none, keep_first):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+@pytest.mark.parametrize("lines_sent", [line_dedup.LINES_SENT, 0])
+def test_repeated_lines_equal_brute_force(spark, lines_sent, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_SENT", lines_sent)
+    draw = random.Random(5)
+    pool = ["", "  ", "Alpha ", "alpha", "\tbeta", "BETA", "gamma \u00c4", "gamma \u00e4", *map(str, range(60))]
+    texts = {k: draw.choice([None, "", "\n".join(draw.choices(pool, k=draw.randrange(1, 30)))]) for k in range(300)}
+
+    def keys(text):
+        return [re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r")) for line in (text or "").split("\n")]
+
+    seen = Counter(key for text in texts.values() for key in set(keys(text)))
+    gone = {key for key, n in seen.items() if key and n >= 25}
+    assert 0 < len(gone) < len(seen)
+    wanted = {}
+    for k, text in texts.items():
+        left = [line for line, key in zip((text or "").split("\n"), keys(text)) if key not in gone]
+        wanted[k] = (text if len(left) == len(keys(text)) else "\n".join(left), len(keys(text)), len(keys(text)) - len(left))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    clean = line_dedup.drop_repeated_lines(docs, min_documents=25).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in clean} == wanted
+
+
 def left_of_null(keep_first: bool) -> str:
     """A null doc_id sorts first, so that row is the one that keeps the line."""
     return "shared line" if keep_first else ""

@@ -2,12 +2,13 @@
 
 A line's key is the line without white space at its ends and with A-Z as a-z.  Two Bloom filters of fixed size
 record which keys were seen once and which twice.  Only lines that the second one suspects are shuffled and counted
-exactly, so the mass of unique lines never moves.
+exactly, so the mass of unique lines never moves.  The confirmed lines then travel to the texts.  Only when there are
+more of them than ``LINES_SENT`` are texts shuffled to meet their lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnwatch.llm.frames import free_name, read
+from txnwatch.llm.words import blocks
 from txnwatch.session import stage
 
 MIN_DOCUMENTS = 10
@@ -25,6 +27,8 @@ SPACE = b" \t\n\x0b\x0c\r"
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 SLICE_BITS = 1 << 20
 POSITIONS_HELD = 4_000_000
+#: Most confirmed lines that every task may hold, at 24 bytes each.
+LINES_SENT = 2_000_000
 
 
 def digest(line: bytes) -> bytes:
@@ -146,26 +150,65 @@ def drop_repeated_lines(
     place = F.struct("doc_id", "row")
     n = F.count_distinct("text_hash") if once_per_text else F.count(F.lit(1))
     repeated = suspects.groupBy("line").agg(n.alias("n"), F.min(place).alias("first")).where(F.col("n") >= min_documents)
-    dropped = suspects.join(repeated, "line")
-    if keep_first:
-        dropped = dropped.where(~place.eqNullSafe(F.col("first")))
-    dropped = dropped.groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(drop))
+    repeated = stage(docs.sparkSession, repeated, "repeated-lines")
+    schema = T.StructType([*docs.schema, T.StructField(n_lines, T.LongType()), T.StructField(n_dropped, T.LongType())])
+    if repeated.count() <= LINES_SENT:
+        unwanted = _sent_lines(repeated, keep_first)
+        inputs = rows.select(*names, row)
+    else:
+        unwanted = _joined_lines(drop)
+        dropped = suspects.join(repeated, "line")
+        if keep_first:
+            dropped = dropped.where(~place.eqNullSafe(F.col("first")))
+        dropped = dropped.groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(drop))
+        inputs = rows.join(dropped, row, "left").select(*names, row, drop)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, found, gone = [], [], []
-            for text, unwanted in zip(batch.column("text").to_pylist(), batch.column(drop).to_pylist()):
-                keys = line_keys(text)
-                unwanted = set(unwanted or ())
-                stay = [not k or digest(k) not in unwanted for k in keys] if unwanted else [True] * len(keys)
-                texts.append(text if all(stay) else "\n".join(line for line, s in zip(text.split("\n"), stay) if s))
-                found.append(len(keys))
-                gone.append(len(keys) - sum(stay))
+        for batch in blocks(batches):
+            texts = batch.column("text").to_pylist()
+            keys = [line_keys(text) for text in texts]
+            found = np.array([len(k) for k in keys])
+            gone = unwanted(batch, row, keys) & np.array([bool(key) for own in keys for key in own])
+            ends = np.cumsum(found)
+            lost = np.add.reduceat(gone, ends - found, dtype=np.int64)
+            for k in np.flatnonzero(lost):
+                lines = zip(texts[k].split("\n"), gone[ends[k] - found[k] : ends[k]])
+                texts[k] = "\n".join(line for line, g in lines if not g)
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.int64()), pa.array(gone, pa.int64())], [*names, n_lines, n_dropped])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.int64()), pa.array(lost)], [*names, n_lines, n_dropped])
 
-    schema = T.StructType([*docs.schema, T.StructField(n_lines, T.LongType()), T.StructField(n_dropped, T.LongType())])
-    return rows.join(dropped, row, "left").select(*names, drop).mapInArrow(cut, schema)
+    return inputs.mapInArrow(cut, schema)
+
+
+def _sent_lines(repeated: DataFrame, keep_first: bool) -> Callable[[pa.RecordBatch, str, list[list[bytes]]], np.ndarray]:
+    """Which lines of a batch are among ``repeated``, by a sorted list that every task holds."""
+    table = repeated.select("line", F.col("first.row").alias("row")).toArrow()
+    digests = np.frombuffer(b"".join(table["line"].to_pylist()), "<u8").reshape(-1, 2)
+    order = np.argsort(digests[:, 0])
+    sent = repeated.sparkSession.sparkContext.broadcast((digests[order], table["row"].to_numpy()[order]))
+
+    def test(batch: pa.RecordBatch, row: str, keys: list[list[bytes]]) -> np.ndarray:
+        known, first = sent.value
+        own = np.frombuffer(b"".join(digest(key) for k in keys for key in k), "<u8").reshape(-1, 2)
+        if not len(known):
+            return np.zeros(len(own), bool)
+        at = np.minimum(np.searchsorted(known[:, 0], own[:, 0]), len(known) - 1)
+        hit = (known[at] == own).all(axis=1)
+        if keep_first:
+            hit &= first[at] != np.repeat(batch.column(row).to_numpy(), [len(k) for k in keys])
+        return hit
+
+    return test
+
+
+def _joined_lines(drop: str) -> Callable[[pa.RecordBatch, str, list[list[bytes]]], np.ndarray]:
+    """Which lines of a batch are in its own column ``drop``."""
+
+    def test(batch: pa.RecordBatch, row: str, keys: list[list[bytes]]) -> np.ndarray:
+        unwanted = [set(u or ()) for u in batch.column(drop).to_pylist()]
+        return np.array([bool(u) and digest(key) in u for u, k in zip(unwanted, keys) for key in k], bool)
+
+    return test
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
